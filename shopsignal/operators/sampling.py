@@ -65,12 +65,13 @@ def rank_by_draw(
     return ranked.unionByName(skipped).drop("_bucket", "_in_bucket", "_start")
 
 
-def sample_exact(df: DataFrame, n: int, identity: list[str], seed: int = 42, salt: str = "sample") -> DataFrame:
+def sample_exact(df: DataFrame, n: int, identity: list[str], seed: int = 42, salt: str = "sample", order_col: str | None = None) -> DataFrame:
     """Exactly ``min(n, rows)`` rows drawn without replacement, every row equally likely.
 
     ``identity`` must tell stored rows apart (for raw tables with exact
     copies, use the stored position). Only buckets that can hold one of the
     first ``n`` draws are ranked; the rest are dropped before any sort.
+    ``order_col`` keeps each row's draw order (0-based) under that name.
     """
     with_draw = df.withColumn("_u", uniform(seed, salt, *identity))
     offsets = _bucket_offsets(with_draw, [], "_u", FINE_BUCKETS).where(F.col("_start") < n)
@@ -78,7 +79,10 @@ def sample_exact(df: DataFrame, n: int, identity: list[str], seed: int = 42, sal
     kept = rows.join(F.broadcast(offsets.select("_bucket", "_start")), "_bucket")
     order = Window.partitionBy("_bucket").orderBy(F.col("_u"), *[F.col(c) for c in identity])
     ranked = kept.withColumn("_rank", F.col("_start") + F.row_number().over(order) - 1)
-    return ranked.where(F.col("_rank") < n).drop("_bucket", "_start", "_rank", "_u")
+    picked = ranked.where(F.col("_rank") < n).drop("_bucket", "_start", "_u")
+    if order_col:
+        return picked.withColumnRenamed("_rank", order_col)
+    return picked.drop("_rank")
 
 
 def stratified_quotas(class_counts: dict, test_fraction: float) -> dict:
@@ -116,3 +120,67 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
     return ranked.withColumn(
         "split", F.when(F.col("_rank").isNotNull() & (F.col("_rank") < quota_col), "test").otherwise("train")
     ).drop("_rank", "_u")
+
+
+def flag_first_n(df: DataFrame, n: int, identity: list[str], seed: int = 42, salt: str = "flag") -> DataFrame:
+    """Add ``_pick`` (0-based draw order, or null) to exactly ``min(n, rows)`` rows.
+
+    Rows are ordered by a seeded draw on ``identity``; picks are the first
+    ``n``. The choice is the same at any partitioning.
+    """
+    with_draw = df.withColumn("_u", uniform(seed, salt, *identity))
+    ranked = rank_by_draw(with_draw, "_u", identity, max_rank=F.lit(n))
+    return ranked.withColumn("_pick", F.when(F.col("_rank") < n, F.col("_rank"))).drop("_rank", "_u")
+
+
+def resample_by_class(
+    df: DataFrame,
+    n: int,
+    key: str,
+    weight: Column,
+    seed: int = 42,
+    salt: str = "resample",
+    max_classes: int = 10_000,
+) -> DataFrame:
+    """Exactly ``n`` draws with replacement, row r picked with probability w_r / sum(w).
+
+    Weights come from a column with few distinct values (such as a weight per
+    membership tier). Each draw first picks a weight class in proportion to
+    its total weight, then a uniform row within the class by an exact index.
+    Rows get dense indexes per class from a seeded ranking, so the join of
+    draws to rows is an equi-join on (class, index) with no hot key. Rows of
+    weight 0 or null never appear. Output: ``draw`` (0..n-1) and ``key``.
+    """
+    spark = df.sparkSession
+    weighted = df.select(F.col(key), weight.cast("double").alias("_w")).where(F.col("_w") > 0)
+    classes = weighted.groupBy("_w").agg(F.count(F.lit(1)).alias("_n")).orderBy("_w").limit(max_classes + 1).collect()
+    if len(classes) > max_classes:
+        raise ValueError(f"weights take more than {max_classes} distinct values")
+    if not classes or n <= 0:
+        return spark.createDataFrame([], f"draw bigint, {key} string")
+    totals = [(float(r["_w"]), int(r["_n"])) for r in classes]
+    grand = sum(w * k for w, k in totals)
+
+    indexed = rank_by_draw(weighted.withColumn("_u", uniform(seed, salt + ":index", F.col(key))), "_u", [key], by=["_w"])
+    indexed = indexed.select(F.col("_w").alias("_class"), F.col("_rank").alias("_index"), F.col(key))
+
+    parts = max(1, math.ceil(n / 1_000_000))
+    draws = spark.range(0, n, 1, parts).withColumnRenamed("id", "draw")
+    u_class = uniform(seed, salt + ":class", F.col("draw"))
+    u_row = uniform(seed, salt + ":row", F.col("draw"))
+    cls = F.lit(totals[-1][0])
+    size = F.lit(totals[-1][1])
+    acc = 0.0
+    bounds = []
+    for w, k in totals[:-1]:
+        acc += w * k
+        bounds.append((acc / grand, w, k))
+    for bound, w, k in reversed(bounds):
+        cls = F.when(u_class < F.lit(bound), F.lit(w)).otherwise(cls)
+        size = F.when(u_class < F.lit(bound), F.lit(k)).otherwise(size)
+    draws = draws.select(
+        "draw",
+        cls.alias("_class"),
+        F.floor(u_row * size).cast("long").alias("_index"),
+    )
+    return draws.join(indexed, ["_class", "_index"]).select("draw", key)

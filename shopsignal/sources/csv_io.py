@@ -26,6 +26,8 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "quote": '"',
+    "escape": '"',
     "encoding": "UTF-8",
 }
 
