@@ -82,6 +82,22 @@ def build_customer_features(
     """
     buys = purchase_features(clean_purchases(purchases), rounding=rounding)
     visits = session_features(sessions, rounding=rounding)
+    return assemble_features(
+        shoppers, buys, visits, as_of, day_count=day_count, never_purchased=never_purchased, keep_bounced=keep_bounced
+    )
+
+
+def assemble_features(
+    shoppers: DataFrame,
+    buys: DataFrame,
+    visits: DataFrame,
+    as_of: str | dt.date | dt.datetime,
+    *,
+    day_count: str = "elapsed",
+    never_purchased: int | None = NEVER_PURCHASED_RECENCY,
+    keep_bounced: bool = False,
+) -> DataFrame:
+    """Left-join per-customer purchase and session metrics onto shoppers; derive recency and tenure."""
     joined = shoppers.join(buys, "customer_id", "left").join(visits, "customer_id", "left")
 
     end = as_of_timestamp(as_of)
