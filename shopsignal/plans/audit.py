@@ -371,3 +371,50 @@ SELECT transaction_id, sum(copies)::BIGINT AS stored_rows, count(*) AS versions,
        ], lambda x: x IS NOT NULL) AS columns_differing
 FROM d GROUP BY transaction_id HAVING count(*) >= 2
 """
+
+NULL_PROFILE_SQL = """
+WITH counts AS (
+    SELECT 'shoppers' AS table_name, 'gender' AS column_name, count(*) FILTER (WHERE gender IS NULL) AS nulls,
+           count(*) AS rows FROM shoppers
+    UNION ALL SELECT 'shoppers', 'age', count(*) FILTER (WHERE age IS NULL OR isnan(age)), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'first_name', count(*) FILTER (WHERE first_name IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'last_name', count(*) FILTER (WHERE last_name IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'city', count(*) FILTER (WHERE city IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'country', count(*) FILTER (WHERE country IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'signup_date', count(*) FILTER (WHERE signup_date IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'membership_tier', count(*) FILTER (WHERE membership_tier IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'preferred_device', count(*) FILTER (WHERE preferred_device IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'referral_source', count(*) FILTER (WHERE referral_source IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'shoppers', 'email', count(*) FILTER (WHERE email IS NULL), count(*) FROM shoppers
+    UNION ALL SELECT 'purchases', 'transaction_id', count(*) FILTER (WHERE transaction_id IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'transaction_date', count(*) FILTER (WHERE transaction_date IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'product_id', count(*) FILTER (WHERE product_id IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'product_category', count(*) FILTER (WHERE product_category IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'product_name', count(*) FILTER (WHERE product_name IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'quantity', count(*) FILTER (WHERE quantity IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'unit_price', count(*) FILTER (WHERE unit_price IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'total_amount', count(*) FILTER (WHERE total_amount IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'payment_method', count(*) FILTER (WHERE payment_method IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'discount_percent', count(*) FILTER (WHERE discount_percent IS NULL OR isnan(discount_percent)), count(*) FROM purchases
+    UNION ALL SELECT 'purchases', 'is_returned', count(*) FILTER (WHERE is_returned IS NULL), count(*) FROM purchases
+    UNION ALL SELECT 'browse_sessions', 'session_id', count(*) FILTER (WHERE session_id IS NULL), count(*) FROM browse_sessions
+    UNION ALL SELECT 'browse_sessions', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM browse_sessions
+    UNION ALL SELECT 'browse_sessions', 'session_date', count(*) FILTER (WHERE session_date IS NULL), count(*) FROM browse_sessions
+    UNION ALL SELECT 'browse_sessions', 'duration_minutes', count(*) FILTER (WHERE duration_minutes IS NULL OR isnan(duration_minutes)), count(*) FROM browse_sessions
+    UNION ALL SELECT 'browse_sessions', 'pages_viewed', count(*) FILTER (WHERE pages_viewed IS NULL), count(*) FROM browse_sessions
+    UNION ALL SELECT 'browse_sessions', 'device_type', count(*) FILTER (WHERE device_type IS NULL), count(*) FROM browse_sessions
+    UNION ALL SELECT 'browse_sessions', 'bounced', count(*) FILTER (WHERE bounced IS NULL), count(*) FROM browse_sessions
+    UNION ALL SELECT 'product_interactions', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL), count(*) FROM product_interactions
+    UNION ALL SELECT 'product_interactions', 'product_id', count(*) FILTER (WHERE product_id IS NULL), count(*) FROM product_interactions
+    UNION ALL SELECT 'product_interactions', 'interaction_type', count(*) FILTER (WHERE interaction_type IS NULL), count(*) FROM product_interactions
+    UNION ALL SELECT 'product_interactions', 'interaction_date', count(*) FILTER (WHERE interaction_date IS NULL), count(*) FROM product_interactions
+    UNION ALL SELECT 'product_interactions', 'rating', count(*) FILTER (WHERE rating IS NULL OR isnan(rating)), count(*) FROM product_interactions
+    UNION ALL SELECT 'product_catalog', 'product_id', count(*) FILTER (WHERE product_id IS NULL), count(*) FROM product_catalog
+    UNION ALL SELECT 'product_catalog', 'product_category', count(*) FILTER (WHERE product_category IS NULL), count(*) FROM product_catalog
+    UNION ALL SELECT 'product_catalog', 'product_name', count(*) FILTER (WHERE product_name IS NULL), count(*) FROM product_catalog
+    UNION ALL SELECT 'product_catalog', 'base_price', count(*) FILTER (WHERE base_price IS NULL), count(*) FROM product_catalog
+)
+SELECT table_name, column_name, nulls, (nulls / rows)::DOUBLE AS share FROM counts WHERE nulls > 0
+"""

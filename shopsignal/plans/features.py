@@ -301,3 +301,101 @@ FROM ({CUSTOMER_FEATURES_SQL}) f
 ORDER BY customer_id
 LIMIT 5
 """
+
+PURCHASE_FEATURES_SQL = """
+WITH pf AS (
+    SELECT customer_id,
+           max(transaction_date) AS last_purchase_date,
+           count(*) AS purchase_frequency,
+           sum(CAST(total_amount * 100 AS BIGINT)) AS cents,
+           count(total_amount) AS amounts,
+           count(*) FILTER (WHERE is_returned) AS total_returns,
+           count(DISTINCT product_category) AS unique_categories
+    FROM (SELECT * FROM (SELECT DISTINCT * FROM purchases) WHERE quantity > 0)
+    GROUP BY customer_id
+)
+SELECT customer_id, last_purchase_date, purchase_frequency,
+       coalesce(cents / 100.0, 0.0)::DOUBLE AS total_spent,
+       ((cents // amounts + CASE WHEN 2 * (cents % amounts) > amounts
+         OR (2 * (cents % amounts) = amounts AND (cents // amounts) % 2 = 1) THEN 1 ELSE 0 END) / 100.0)::DOUBLE
+           AS avg_order_value,
+       total_returns, unique_categories,
+       ((total_returns * 10000 // purchase_frequency
+         + CASE WHEN 2 * (total_returns * 10000 % purchase_frequency) > purchase_frequency
+         OR (2 * (total_returns * 10000 % purchase_frequency) = purchase_frequency
+             AND (total_returns * 10000 // purchase_frequency) % 2 = 1) THEN 1 ELSE 0 END) / 10000.0)::DOUBLE AS return_rate
+FROM pf
+"""
+
+SESSION_FEATURES_SQL = """
+WITH sf AS (
+    SELECT customer_id,
+           sum(CAST(round(duration_minutes * 100) AS BIGINT)) AS dur_cents,
+           count(duration_minutes) AS durs,
+           sum(pages_viewed) * 100 AS pages100,
+           count(pages_viewed) AS page_rows,
+           count(*) AS total_sessions,
+           count(*) FILTER (WHERE bounced) AS bounced_sessions
+    FROM browse_sessions GROUP BY customer_id
+)
+SELECT customer_id,
+       ((dur_cents // durs + CASE WHEN 2 * (dur_cents % durs) > durs
+         OR (2 * (dur_cents % durs) = durs AND (dur_cents // durs) % 2 = 1) THEN 1 ELSE 0 END) / 100.0)::DOUBLE
+           AS avg_session_duration,
+       ((pages100 // page_rows + CASE WHEN 2 * (pages100 % page_rows) > page_rows
+         OR (2 * (pages100 % page_rows) = page_rows AND (pages100 // page_rows) % 2 = 1) THEN 1 ELSE 0 END) / 100.0)::DOUBLE
+           AS avg_pages_per_session,
+       total_sessions, bounced_sessions,
+       ((bounced_sessions * 10000 // total_sessions
+         + CASE WHEN 2 * (bounced_sessions * 10000 % total_sessions) > total_sessions
+         OR (2 * (bounced_sessions * 10000 % total_sessions) = total_sessions
+             AND (bounced_sessions * 10000 // total_sessions) % 2 = 1) THEN 1 ELSE 0 END) / 10000.0)::DOUBLE AS bounce_rate
+FROM sf
+"""
+
+#: Half-up variant of the rounding (ties away from zero, for a >= 0, b > 0):
+#: a // b + (2 * (a % b) >= b).
+CUSTOMER_FEATURES_LEGACY_SQL = """
+WITH clean AS (
+    SELECT * FROM (SELECT DISTINCT * FROM purchases) WHERE quantity > 0
+), pf AS (
+    SELECT customer_id, max(transaction_date) AS last_purchase_date, count(*) AS purchase_frequency,
+           sum(CAST(total_amount * 100 AS BIGINT)) AS cents, count(total_amount) AS amounts,
+           count(*) FILTER (WHERE is_returned) AS total_returns,
+           count(DISTINCT product_category) AS unique_categories
+    FROM clean GROUP BY customer_id
+), sf AS (
+    SELECT customer_id, sum(CAST(round(duration_minutes * 100) AS BIGINT)) AS dur_cents,
+           count(duration_minutes) AS durs, sum(pages_viewed) * 100 AS pages100, count(pages_viewed) AS page_rows,
+           count(*) AS total_sessions, count(*) FILTER (WHERE bounced) AS bounced_sessions
+    FROM browse_sessions GROUP BY customer_id
+), r AS (
+    SELECT s.*, pf.last_purchase_date, pf.purchase_frequency, pf.cents, pf.amounts, pf.total_returns,
+           pf.unique_categories, sf.dur_cents, sf.durs, sf.pages100, sf.page_rows, sf.total_sessions,
+           sf.bounced_sessions, pf.total_returns * 10000 AS ret10k, sf.bounced_sessions * 10000 AS bnc10k
+    FROM shoppers s
+    LEFT JOIN pf ON s.customer_id = pf.customer_id
+    LEFT JOIN sf ON s.customer_id = sf.customer_id
+)
+SELECT customer_id, first_name, last_name, gender, age, city, country, signup_date, membership_tier,
+       preferred_device, referral_source, email, last_purchase_date,
+       coalesce(purchase_frequency, 0) AS purchase_frequency,
+       coalesce(cents / 100.0, 0.0)::DOUBLE AS total_spent,
+       coalesce((cents // amounts + CASE WHEN 2 * (cents % amounts) >= amounts THEN 1 ELSE 0 END) / 100.0, 0.0)::DOUBLE
+           AS avg_order_value,
+       coalesce(total_returns, 0) AS total_returns,
+       coalesce(unique_categories, 0) AS unique_categories,
+       coalesce((ret10k // purchase_frequency + CASE WHEN 2 * (ret10k % purchase_frequency) >= purchase_frequency
+                 THEN 1 ELSE 0 END) / 10000.0, 0.0)::DOUBLE AS return_rate,
+       coalesce((dur_cents // durs + CASE WHEN 2 * (dur_cents % durs) >= durs THEN 1 ELSE 0 END) / 100.0, 0.0)::DOUBLE
+           AS avg_session_duration,
+       coalesce((pages100 // page_rows + CASE WHEN 2 * (pages100 % page_rows) >= page_rows THEN 1 ELSE 0 END) / 100.0,
+                0.0)::DOUBLE AS avg_pages_per_session,
+       coalesce(total_sessions, 0) AS total_sessions,
+       bounced_sessions,
+       coalesce((bnc10k // total_sessions + CASE WHEN 2 * (bnc10k % total_sessions) >= total_sessions
+                 THEN 1 ELSE 0 END) / 10000.0, 0.0)::DOUBLE AS bounce_rate,
+       CAST(DATE '2026-06-01' - CAST(last_purchase_date AS DATE) AS BIGINT) AS recency_days,
+       CAST(DATE '2026-06-01' - signup_date AS BIGINT) AS customer_tenure_days
+FROM r
+"""

@@ -17,6 +17,10 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 DATE_FORMAT = "yyyy-MM-dd"
 CORRUPT_COLUMN = "_corrupt_record"
 
+# A quoted empty field is read as this marker and then turned back into "",
+# because Spark would otherwise read it as null like an unquoted empty field.
+_EMPTY_MARKER = "\u0000"
+
 _COMMON = {
     "header": "true",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
@@ -25,7 +29,6 @@ _COMMON = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "encoding": "UTF-8",
@@ -47,6 +50,8 @@ def write_csv(df: DataFrame, path: str, *, single_file: bool = False, mode: str
     writer = out.write.mode(mode)
     for key, value in _COMMON.items():
         writer = writer.option(key, value)
+    # An empty string is written quoted, so it reads back as "" rather than null.
+    writer = writer.option("emptyValue", '""')
     writer.option("quoteAll", "false").csv(path)
 
 
@@ -87,7 +92,15 @@ def read_csv_dir(
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
     for key, value in _COMMON.items():
         reader = reader.option(key, value)
-    return reader.schema(read_schema).csv(path)
+    df = reader.option("emptyValue", _EMPTY_MARKER).schema(read_schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType) and f.name != CORRUPT_COLUMN
+            else F.col(f.name)
+            for f in read_schema.fields
+        ]
+    )
 
 
 def split_rejected(df: DataFrame) -> tuple[DataFrame, DataFrame]:
