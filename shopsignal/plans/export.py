@@ -71,12 +71,17 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None) -
 
 
 def _multiset_matches(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``b`` that match a row of ``a`` (multiset intersection size), null-safe on every column."""
+    """Rows of ``b`` that equal a row of ``a``, counted as multisets (null equals null).
+
+    Both sides are tagged and grouped together by every column in one
+    aggregation: each distinct row contributes min(copies in a, copies in b).
+    """
     cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b.groupBy(*[F.col(c).alias(f"_b_{c}") for c in cols]).agg(F.count(F.lit(1)).alias("_nb"))
-    cond = [ca[c].eqNullSafe(cb[f"_b_{c}"]) for c in cols]
-    return ca.join(cb, cond).agg(F.coalesce(F.sum(F.least("_na", "_nb")), F.lit(0)).cast("long").alias("matched"))
+    tagged = a.select(*cols, F.lit(1).alias("_in_a"), F.lit(0).alias("_in_b")).unionByName(
+        b.select(*cols, F.lit(0).alias("_in_a"), F.lit(1).alias("_in_b"))
+    )
+    per_row = tagged.groupBy(*cols).agg(F.sum("_in_a").alias("_na"), F.sum("_in_b").alias("_nb"))
+    return per_row.agg(F.coalesce(F.sum(F.least("_na", "_nb")), F.lit(0)).cast("long").alias("matched"))
 
 
 def csv_ingest_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -91,12 +91,13 @@ def purchase_defects(df: DataFrame, as_of: str = EXPORT_AS_OF) -> dict[str, int]
     future dates and amounts that differ from the line total."""
     copies = row_copies(df)
     row = copies.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).alias("duplicates"),
         F.count_if(F.col("quantity") < 0).alias("negative_quantity"),
         F.count_if(F.col("transaction_date") > as_of_timestamp(as_of)).alias("future_date"),
         F.count_if(_mismatch()).alias("amount_mismatch"),
     ).first()
-    return {k: int(row[k]) for k in ("duplicates", "negative_quantity", "future_date", "amount_mismatch")}
+    return {k: int(row[k]) for k in ("rows", "duplicates", "negative_quantity", "future_date", "amount_mismatch")}
 
 
 def fault_injection_roundtrip(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -106,9 +107,8 @@ def fault_injection_roundtrip(spark: SparkSession, data_dir: str, seed: int = SE
     eligible = (F.col("transaction_date") <= as_of_timestamp(EXPORT_AS_OF)) & F.coalesce(~_mismatch(), F.lit(False)) & F.col("total_amount").isNotNull()
     planted = materialize(faults.plant_defects(clean, eligible, EXPORT_AS_OF, 50, 30, 10, 400, seed))
     found = purchase_defects(planted)
-    rows_n = clean.count()
     injected = {
-        "duplicates": 400 if rows_n > 400 else 0,
+        "duplicates": 400 if baseline["rows"] > 400 else 0,
         "negative_quantity": 50,
         "future_date": 30,
         "amount_mismatch": 10,

@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -65,12 +66,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df, purpose: str = "materialized"):
+    """Compute ``df`` once into a Parquet table under the shared checkpoint root and read it back.
 
     Used where a job reads the same derived table several times (for example
-    a median pass and then a filter). A reliable checkpoint survives the loss
-    of the executors that computed it, unlike caching or a local checkpoint.
+    a median pass and then a filter). The written table cuts the lineage and
+    survives the loss of the executors that computed it, unlike caching or a
+    local checkpoint; unlike ``Dataset.checkpoint`` it is computed only once.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_work_dir(spark, purpose) + "/table"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
