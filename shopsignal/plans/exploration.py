@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsignal import schemas
 from shopsignal.operators import profiling
+from shopsignal.operators.joins import enrich
 from shopsignal.operators.cleaning import clean_purchases
 from shopsignal.operators.statistics import exact_medians
 from shopsignal.plans.features import (
@@ -58,11 +59,12 @@ def payment_mix_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw purchase row of a known shopper with that shopper's country.
 
-    Every row is kept, so nothing can be pre-aggregated; a hot customer's
-    partition is split at run time by adaptive skew-join handling.
+    Every row is kept, so nothing can be pre-aggregated; customers holding a
+    large share of purchases are joined through a broadcast of just their
+    shopper rows so no single task receives their purchases.
     """
     buyers = tables.shoppers(spark, data_dir).select("customer_id", "country")
-    return tables.purchases(spark, data_dir).join(buyers, "customer_id").select(
+    return enrich(tables.purchases(spark, data_dir), buyers, "customer_id").select(
         *schemas.PURCHASES.fieldNames(), "country"
     )
 

@@ -137,3 +137,16 @@ def test_feature_importances_sum_to_one(spark, small_dir):
     imp = feature_importances(run.model)
     assert math.isclose(sum(v for _, v in imp), 1.0, rel_tol=1e-9)
     assert len(imp) == len({n for n, _ in imp})
+
+
+def test_exact_quantiles_match_numpy_lower(spark):
+    import numpy as np
+
+    values = [float((i * 7919) % 1000) for i in range(5000)] + [3.0] * 500
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    probs = [0.0, 0.2, 0.4, 0.6, 0.8, 1.0]
+    from shopsignal.operators.statistics import exact_quantiles
+
+    for bracket in (100, 10**6):
+        got = exact_quantiles(df, ["x"], probs, max_bracket_rows=bracket)["x"]
+        assert got == [float(np.quantile(values, p, method="lower")) for p in probs]
