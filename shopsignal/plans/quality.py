@@ -82,7 +82,7 @@ def inject_outliers(spark: SparkSession, data_dir: str, seed: int = SEED) -> Dat
     return faults.inject_outliers(_clean(spark, data_dir), "total_amount", 10, faults.OUTLIER_FACTORS, seed)
 
 
-def _mismatch(df_cols=None):
+def _mismatch():
     return (F.col("quantity") > 0) & (F.col("total_amount") != line_total("quantity", "unit_price", "discount_percent"))
 
 
