@@ -85,12 +85,12 @@ def _timestamp_text(value: str | _dt.date | _dt.datetime) -> str:
 
 
 def as_of_timestamp(as_of: str | _dt.date | _dt.datetime) -> Column:
-    """The reference instant as a zone-less timestamp literal."""
+    """The reporting instant as a zone-less timestamp literal."""
     return F.lit(_timestamp_text(as_of)).cast("timestamp_ntz")
 
 
 def as_of_date(as_of: str | _dt.date | _dt.datetime) -> Column:
-    """The calendar date of the reference instant."""
+    """The calendar date of the reporting instant."""
     return F.to_date(as_of_timestamp(as_of))
 
 

@@ -208,7 +208,8 @@ def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Equivalent SQL (DuckDB dialect) over views named after the tables; the tests
+# run it in DuckDB as an independent check of the job above.
 
 TABLE_SHAPES_SQL = """
 SELECT 'shoppers' AS table_name, count(*) AS row_count, 12 AS column_count FROM shoppers

@@ -231,7 +231,8 @@ def approx_session_duration_quantiles(spark: SparkSession, data_dir: str, accura
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Equivalent SQL (DuckDB dialect) over views named after the tables; the tests
+# run it in DuckDB as an independent check of the job above.
 
 PAYMENT_MIX_SQL = """
 SELECT s.country, p.payment_method, count(*) AS purchases

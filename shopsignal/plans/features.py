@@ -224,7 +224,8 @@ def feature_preview(spark: SparkSession, data_dir: str, n: int = 5, as_of: str =
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the tables.
+# Equivalent SQL (DuckDB dialect) over views named after the tables; the tests
+# run it in DuckDB as an independent check of the job above.
 
 #: Exact half-even rounding of a/b for a >= 0, b > 0 is written inline as
 #: a // b + (2 * (a % b) > b OR (2 * (a % b) = b AND (a // b) % 2 = 1)).

@@ -2,7 +2,7 @@
 
 Streams are read from folders of files with declared schemas. Exact
 deduplication across micro-batches uses ``dropDuplicates`` over every column
-with no watermark: the contract is that late or future-dated rows are never
+with no watermark: by design, late or future-dated rows are never
 dropped, so the state keeps every distinct purchase row. That state lives in
 the RocksDB state store (on local disk, snapshotted to the checkpoint), not
 in executor memory.

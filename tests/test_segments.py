@@ -1,4 +1,4 @@
-"""Value segments against a pandas brute force; the funnel against reference SQL."""
+"""Value segments against a pandas brute force; the funnel against equivalent SQL."""
 
 from __future__ import annotations
 
@@ -39,6 +39,6 @@ def test_value_segments_match_brute_force(spark, mid_dir):
         assert g["segment"] == seg
 
 
-def test_product_funnel_matches_reference_sql(spark, odd_dir):
+def test_product_funnel_matches_equivalent_sql(spark, odd_dir):
     expected = duck(odd_dir).execute(segments.PRODUCT_FUNNEL_SQL).df()
     assert_same_rows(segments.product_funnel(spark, odd_dir), expected)
