@@ -6,13 +6,16 @@ from shopsignal.functions.expressions import (
     calendar_days,
     elapsed_days,
     floor_div,
+    format_time,
     format_id,
     indicator,
     line_total,
     map_values,
+    parse_time,
     placeholder_email,
     rate,
     round_ratio,
+    round_to,
     rounded_mean,
     scaled_long,
     shift_time,
@@ -25,13 +28,16 @@ __all__ = [
     "calendar_days",
     "elapsed_days",
     "floor_div",
+    "format_time",
     "format_id",
     "indicator",
     "line_total",
     "map_values",
+    "parse_time",
     "placeholder_email",
     "rate",
     "round_ratio",
+    "round_to",
     "rounded_mean",
     "scaled_long",
     "shift_time",

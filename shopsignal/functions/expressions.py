@@ -67,6 +67,29 @@ def rate(part: Column | str, whole: Column | str, places: int = 4, mode: str = H
     return rounded_mean(_col(part).cast("long") * F.lit(10**places), whole, places, mode)
 
 
+def round_to(c: Column | str, places: int, mode: str = HALF_EVEN) -> Column:
+    """Round a double to ``places`` decimals: half to even on the binary value
+    (``rint(x * 10**p) / 10**p``, as array libraries do), or half up via
+    Spark's ``round``. For exact decimal sums use :func:`rounded_mean`.
+    """
+    x = _col(c).cast("double")
+    if mode == HALF_EVEN:
+        return F.rint(x * F.lit(10.0**places)) / F.lit(10.0**places)
+    if mode == HALF_UP:
+        return F.round(x, places)
+    raise ValueError(f"unknown rounding mode {mode!r}")
+
+
+def parse_time(c: Column | str, pattern: str = "yyyy-MM-dd[ HH:mm:ss]") -> Column:
+    """Text to a zone-less timestamp; the default pattern reads dates and date-times."""
+    return F.to_timestamp_ntz(_col(c), F.lit(pattern))
+
+
+def format_time(c: Column | str, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Timestamp or date to text; null stays null."""
+    return F.date_format(_col(c), pattern)
+
+
 def scaled_long(c: Column | str, places: int) -> Column:
     """A value with at most ``places`` decimals as a whole number of ``10**-places`` units.
 

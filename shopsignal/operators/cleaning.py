@@ -25,6 +25,11 @@ def keep_positive(df: DataFrame, col: str = "quantity") -> DataFrame:
     return df.where(F.col(col) > 0)
 
 
+def keep_in(df: DataFrame, col: str, values) -> DataFrame:
+    """Keep rows whose ``col`` is one of ``values`` (exact, case-sensitive)."""
+    return df.where(F.col(col).isin(list(values)))
+
+
 def clean_purchases(purchases: DataFrame) -> DataFrame:
     """Deduplicate whole rows, then keep only positive quantities.
 

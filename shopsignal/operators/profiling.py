@@ -11,6 +11,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
@@ -75,13 +76,44 @@ def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFram
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def pair_counts(df: DataFrame, a: str, b: str, count_name: str = "count") -> DataFrame:
-    """Rows per (``a``, ``b``) pair where both are non-null."""
-    return (
-        df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
-        .groupBy(a, b)
-        .agg(F.count(F.lit(1)).alias(count_name))
-    )
+def pair_counts(df: DataFrame, a: str, b: str, count_name: str = "count", wide: bool = False, b_values: list | None = None) -> DataFrame:
+    """Rows per (``a``, ``b``) pair where both are non-null.
+
+    ``wide=True`` pivots ``b`` into columns (one row per ``a``, 0 for absent
+    pairs); pass ``b_values`` to fix the columns and skip the pass that finds
+    them.
+    """
+    pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+    if not wide:
+        return pairs.groupBy(a, b).agg(F.count(F.lit(1)).alias(count_name))
+    return pairs.groupBy(a).pivot(b, b_values).agg(F.count(F.lit(1))).na.fill(0)
+
+
+def select_by_kind(df: DataFrame, kind: str) -> DataFrame:
+    """Keep the ``numeric`` or the ``categorical`` (text) columns of ``df``."""
+    if kind == "numeric":
+        keep = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    elif kind == "categorical":
+        keep = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    else:
+        raise ValueError(f"unknown kind {kind!r}")
+    return df.select(*keep)
+
+
+def violation_counts(df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Rows breaking each rule (a rule column is true for a violating row), in one pass."""
+    wide = df.agg(*[F.count_if(F.coalesce(rule, F.lit(False))).alias(name) for name, rule in rules.items()])
+    return wide.unpivot([], list(rules), "rule", "violations").select("rule", F.col("violations").cast("long"))
+
+
+def sort_desc(df: DataFrame, metric: str, tie: str) -> DataFrame:
+    """Order by ``metric`` descending (nulls last), ties by ``tie`` ascending."""
+    return df.orderBy(F.col(metric).desc_nulls_last(), F.col(tie).asc())
+
+
+def top_k(df: DataFrame, metric: str, k: int, tie: str) -> DataFrame:
+    """The ``k`` rows with the largest ``metric`` (ties by ``tie``); planned as a per-partition top-k."""
+    return sort_desc(df, metric, tie).limit(k)
 
 
 def target_correlations(df: DataFrame, target: str, cols: list[str]) -> DataFrame:

@@ -108,3 +108,26 @@ def split_rejected(df: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
     bad = df.where(F.col(CORRUPT_COLUMN).isNotNull())
     return good, bad
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, *, mode: str = "FAILFAST") -> DataFrame:
+    """Read headered CSV from a file or folder.
+
+    With a schema the types are declared (preferred: no extra pass, no
+    surprises); without one they are inferred, which costs a pass over the
+    data. An empty field is null. Times use ``yyyy-MM-dd HH:mm:ss``.
+    """
+    if schema is not None:
+        return read_csv_dir(spark, path, schema, mode=mode)
+    reader = spark.read.option("inferSchema", "true").option("mode", mode).option("emptyValue", _EMPTY_MARKER)
+    for key, value in _COMMON.items():
+        reader = reader.option(key, value)
+    df = reader.csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY_MARKER, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in df.schema.fields
+        ]
+    )
