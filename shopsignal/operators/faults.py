@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.expressions import as_of_date, uniform
 from shopsignal.operators.sampling import flag_first_n, sample_exact
+from shopsignal.session import materialize
 
 #: Factors one of which multiplies every injected outlier amount.
 OUTLIER_FACTORS = (10, 50, 100)
@@ -32,13 +33,16 @@ def inject_nulls(df: DataFrame, rates: dict[str, float], key: str, seed: int = 4
     return df.select(*out)
 
 
-def inject_duplicates(df: DataFrame, n: int = 400, seed: int = 42) -> DataFrame:
+def inject_duplicates(df: DataFrame, n: int = 400, seed: int = 42, rows: int | None = None) -> DataFrame:
     """Append one copy of each of ``n`` distinct rows when the table has more than ``n`` rows.
 
     ``df`` must hold distinct rows (for example a cleaned table); rows are
-    identified by all their columns.
+    identified by all their columns. Pass ``rows`` when the row count is
+    already known to skip counting.
     """
-    if df.limit(n + 1).count() <= n:
+    if rows is None:
+        rows = df.limit(n + 1).count()
+    if rows <= n:
         return df
     copies = sample_exact(df, n, df.columns, seed, "duplicates")
     return df.unionByName(copies)
@@ -92,13 +96,15 @@ def plant_defects(
     outliers: int = 10,
     duplicates: int = 400,
     seed: int = 42,
+    rows: int | None = None,
 ) -> DataFrame:
     """Plant sign flips, future dates and outliers on distinct eligible rows, then append copies.
 
     ``eligible`` is a boolean column: rows no audit check flags yet. The
     first ``flips`` picks lose their quantity sign, the next ``future`` move
     past ``as_of``, the next ``outliers`` get one shared factor; then copies of
-    ``duplicates`` distinct rows are appended.
+    ``duplicates`` distinct rows are appended. ``rows`` is the row count of
+    ``df`` when already known.
     """
     cols = df.columns
     total = flips + future + outliers
@@ -106,10 +112,10 @@ def plant_defects(
     base = df.withColumn("_ok", F.coalesce(eligible, F.lit(False)))
     ok = flag_first_n(base.where("_ok").drop("_ok"), total, cols, seed, "plant")
     rest = base.where(~F.col("_ok")).drop("_ok").withColumn("_pick", F.lit(None).cast("long"))
-    rows = ok.unionByName(rest)
+    marked = ok.unionByName(rest)
     p = F.col("_pick")
     days = (F.floor(uniform(seed, "plant:days", *[F.col(c) for c in cols]) * 100) + 1).cast("int")
-    changed = rows.select(
+    changed = marked.select(
         F.when(p < flips, -F.col("quantity")).otherwise(F.col("quantity")).alias("quantity"),
         F.when((p >= flips) & (p < flips + future), F.date_add(as_of_date(as_of), days).cast("timestamp_ntz"))
         .otherwise(F.col("transaction_date"))
@@ -119,4 +125,6 @@ def plant_defects(
         .alias("total_amount"),
         *[F.col(c) for c in cols if c not in ("quantity", "transaction_date", "total_amount")],
     ).select(*cols)
-    return inject_duplicates(changed, duplicates, seed)
+    # The changed table feeds both the copy sample and the union; write it once.
+    changed = materialize(changed, "planted")
+    return inject_duplicates(changed, duplicates, seed, rows)

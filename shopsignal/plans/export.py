@@ -70,42 +70,47 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None) -
     )
 
 
-def _multiset_matches(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Rows of ``b`` that equal a row of ``a``, counted as multisets (null equals null).
-
-    Both sides are tagged and grouped together by every column in one
-    aggregation: each distinct row contributes min(copies in a, copies in b).
+def roundtrip_counts(original: DataFrame, back: DataFrame, name: str) -> DataFrame:
+    """Written, read, rejected and matched row counts of a CSV round trip, in one aggregation.
+
+    ``back`` is a ``PERMISSIVE`` read with a corrupt-record column. Both
+    sides are tagged and grouped together by every column (the corrupt text
+    included, so rejected rows form groups of their own); each distinct row
+    then contributes min(copies written, copies read) to ``rows_matched``,
+    which counts the two sides as multisets with null equal to null.
     """
-    cols = a.columns
-    tagged = a.select(*cols, F.lit(1).alias("_in_a"), F.lit(0).alias("_in_b")).unionByName(
-        b.select(*cols, F.lit(0).alias("_in_a"), F.lit(1).alias("_in_b"))
-    )
-    per_row = tagged.groupBy(*cols).agg(F.sum("_in_a").alias("_na"), F.sum("_in_b").alias("_nb"))
-    return per_row.agg(F.coalesce(F.sum(F.least("_na", "_nb")), F.lit(0)).cast("long").alias("matched"))
+    cols = original.columns
+    tagged = original.select(
+        *cols, F.lit(None).cast("string").alias(CORRUPT_COLUMN), F.lit(1).alias("_in_a"), F.lit(0).alias("_in_b")
+    ).unionByName(back.select(*cols, CORRUPT_COLUMN, F.lit(0).alias("_in_a"), F.lit(1).alias("_in_b")))
+    per_row = tagged.groupBy(*cols, CORRUPT_COLUMN).agg(F.sum("_in_a").alias("_na"), F.sum("_in_b").alias("_nb"))
+    good = F.col(CORRUPT_COLUMN).isNull()
+    return per_row.agg(
+        F.sum("_na").cast("long").alias("rows_written"),
+        F.sum(F.when(good, F.col("_nb")).otherwise(0)).cast("long").alias("rows_read"),
+        F.sum(F.when(~good, F.col("_nb")).otherwise(0)).cast("long").alias("rows_rejected"),
+        F.sum(F.when(good, F.least("_na", "_nb")).otherwise(0)).cast("long").alias("rows_matched"),
+    ).select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "rows_rejected", "rows_matched")
 
 
 def csv_ingest_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every table as headered CSV, read it back with declared schemas, count what survived."""
+    """Write every table as headered CSV, read it back with declared schemas, count what survived.
+
+    The writes run first; the returned table then compares each CSV folder
+    with its source in one aggregation per table, all in a single job.
+    """
     root = output or new_work_dir(spark, "csv_roundtrip")
-    rows = []
+    parts = []
     for name, schema in schemas.TABLES.items():
         original = tables.read_table(spark, data_dir, name)
         path = f"{root}/{name}"
         write_csv(original, path)
         back = read_csv_dir(spark, path, schema, mode="PERMISSIVE", multiline=True)
-        # Parse every column while counting, so malformed rows are detected on all fields.
-        counts = back.agg(
-            F.count_if(F.col(CORRUPT_COLUMN).isNull()).alias("good"),
-            F.count_if(F.col(CORRUPT_COLUMN).isNotNull()).alias("bad"),
-            *[F.count(c).alias(f"_n_{i}") for i, c in enumerate(schema.fieldNames())],
-        ).first()
-        good = back.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
-        matched = _multiset_matches(original, good).first()["matched"]
-        written = original.count()
-        rows.append((name, written, int(counts["good"]), int(counts["bad"]), int(matched)))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_written bigint, rows_read bigint, rows_rejected bigint, rows_matched bigint"
-    )
+        parts.append(roundtrip_counts(original, back, name))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def feature_csv_export(spark: SparkSession, data_dir: str, output: str | None = None, single_file: bool = False) -> DataFrame:

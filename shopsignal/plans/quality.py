@@ -105,7 +105,7 @@ def fault_injection_roundtrip(spark: SparkSession, data_dir: str, seed: int = SE
     clean = _clean(spark, data_dir)
     baseline = purchase_defects(clean)
     eligible = (F.col("transaction_date") <= as_of_timestamp(EXPORT_AS_OF)) & F.coalesce(~_mismatch(), F.lit(False)) & F.col("total_amount").isNotNull()
-    planted = materialize(faults.plant_defects(clean, eligible, EXPORT_AS_OF, 50, 30, 10, 400, seed))
+    planted = faults.plant_defects(clean, eligible, EXPORT_AS_OF, 50, 30, 10, 400, seed, rows=baseline["rows"])
     found = purchase_defects(planted)
     injected = {
         "duplicates": 400 if baseline["rows"] > 400 else 0,

@@ -121,3 +121,16 @@ def test_feature_csv_export_reads_back_equal(spark, odd_dir, tmp_path):
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
     one = export.feature_csv_export(spark, odd_dir, str(tmp_path / "g"), single_file=True)
     assert len([f for f in os.listdir(tmp_path / "g") if f.endswith(".csv")]) == 1 and one.count() == original.count()
+
+
+def test_roundtrip_counts_rejected_and_unmatched_rows(spark, tmp_path):
+    # Made-up catalog rows; the CSV read back has one malformed row and one changed name.
+    original = spark.createDataFrame([("PROD-0001", "Books", "Atlas", 12), ("PROD-0002", "Books", "Map", 7)], schemas.PRODUCT_CATALOG)
+    folder = tmp_path / "cat"
+    folder.mkdir()
+    (folder / "part.csv").write_text(
+        "product_id,product_category,product_name,base_price\nPROD-0001,Books,Atlas,12\nPROD-0002,Books,Maps,7\nPROD-0003,Books,Globe,lots\n"
+    )
+    back = csv_io.read_csv_dir(spark, str(folder), schemas.PRODUCT_CATALOG, mode="PERMISSIVE")
+    row = export.roundtrip_counts(original, back, "product_catalog").first()
+    assert (row["rows_written"], row["rows_read"], row["rows_rejected"], row["rows_matched"]) == (2, 2, 1, 1)
