@@ -35,6 +35,11 @@ def _bucket_offsets(df: DataFrame, by: list[str], draw: str, buckets: int) -> Da
     return counts.withColumn("_start", F.coalesce(F.sum("_in_bucket").over(before), F.lit(0)).cast("long"))
 
 
+def buckets_for(groups: int) -> int:
+    """Bucket count that keeps the offsets table at most ``FINE_BUCKETS`` rows over ``groups`` groups."""
+    return max(16, FINE_BUCKETS // max(1, groups))
+
+
 def rank_by_draw(
     df: DataFrame,
     draw: str,
@@ -45,24 +50,20 @@ def rank_by_draw(
 ) -> DataFrame:
     """Add ``_rank`` (0-based) = position of each row within its ``by`` group ordered by (draw, tiebreak).
 
-    ``max_rank`` (a column expression over ``by`` columns, e.g. a quota) lets
-    whole buckets that start at or beyond it skip the ranking; those rows
-    get a null rank. The offsets table has at most ``buckets`` rows per group
-    and is broadcast.
+    With ``max_rank`` (a column expression over ``by`` columns, e.g. a
+    quota), rows of buckets that start at or beyond it get a null rank. The
+    offsets table has ``buckets`` rows per group at most; callers with many
+    groups pass :func:`buckets_for` so the broadcast stays bounded.
     """
     by = by or []
     offsets = _bucket_offsets(df, by, draw, buckets)
     rows = df.withColumn("_bucket", F.floor(F.col(draw) * buckets).cast("int"))
-    joined = rows.join(F.broadcast(offsets), by + ["_bucket"]) if by else rows.join(F.broadcast(offsets), ["_bucket"])
+    joined = rows.join(F.broadcast(offsets), by + ["_bucket"])
     order = Window.partitionBy(*by, "_bucket").orderBy(F.col(draw), *[F.col(c) for c in tiebreak])
-    if max_rank is None:
-        return joined.withColumn("_rank", F.col("_start") + F.row_number().over(order) - 1).drop(
-            "_bucket", "_in_bucket", "_start"
-        )
-    needed = joined.where(F.col("_start") < max_rank)
-    skipped = joined.where(~(F.col("_start") < max_rank)).withColumn("_rank", F.lit(None).cast("long"))
-    ranked = needed.withColumn("_rank", F.col("_start") + F.row_number().over(order) - 1)
-    return ranked.unionByName(skipped).drop("_bucket", "_in_bucket", "_start")
+    rank = F.col("_start") + F.row_number().over(order) - 1
+    if max_rank is not None:
+        rank = F.when(F.col("_start") < max_rank, rank)
+    return joined.withColumn("_rank", rank.cast("long")).drop("_bucket", "_in_bucket", "_start")
 
 
 def sample_exact(df: DataFrame, n: int, identity: list[str], seed: int = 42, salt: str = "sample", order_col: str | None = None) -> DataFrame:
@@ -116,7 +117,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
     for c, q in quotas.items():
         quota_col = F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(q)).otherwise(quota_col)
     with_draw = df.withColumn("_u", uniform(seed, salt, F.col(key)))
-    ranked = rank_by_draw(with_draw, "_u", [key], by=[label], max_rank=quota_col)
+    ranked = rank_by_draw(with_draw, "_u", [key], by=[label], max_rank=quota_col, buckets=buckets_for(len(quotas)))
     return ranked.withColumn(
         "split", F.when(F.col("_rank").isNotNull() & (F.col("_rank") < quota_col), "test").otherwise("train")
     ).drop("_rank", "_u")
@@ -161,7 +162,9 @@ def resample_by_class(
     totals = [(float(r["_w"]), int(r["_n"])) for r in classes]
     grand = sum(w * k for w, k in totals)
 
-    indexed = rank_by_draw(weighted.withColumn("_u", uniform(seed, salt + ":index", F.col(key))), "_u", [key], by=["_w"])
+    indexed = rank_by_draw(
+        weighted.withColumn("_u", uniform(seed, salt + ":index", F.col(key))), "_u", [key], by=["_w"], buckets=buckets_for(len(totals))
+    )
     indexed = indexed.select(F.col("_w").alias("_class"), F.col("_rank").alias("_index"), F.col(key))
 
     parts = max(1, math.ceil(n / 1_000_000))
