@@ -148,9 +148,45 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
     )
 
 
+_FEATURE_TABLES: dict[tuple, DataFrame] = {}
+
+
+def _input_fingerprint(data_dir: str) -> tuple | None:
+    """Sizes and modification times of the feature inputs, or None when they are not local files."""
+    import os
+
+    root = data_dir[len("file:"):] if data_dir.startswith("file:") else data_dir
+    if "://" in root or not os.path.isdir(root):
+        return None
+    stamp = []
+    for name in ("shoppers", "purchases", "browse_sessions"):
+        path = tables.table_path(root, name)
+        if not os.path.exists(path):
+            return None
+        entries = [path] if os.path.isfile(path) else sorted(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs)
+        stamp.extend((e, os.stat(e).st_size, os.stat(e).st_mtime_ns) for e in entries)
+    return tuple(stamp)
+
+
 def features_for(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF, **options) -> DataFrame:
-    """The feature table of the tables in ``data_dir`` (no output written)."""
-    return build_customer_features(*read_inputs(spark, data_dir), as_of, **options)
+    """The feature table of the tables in ``data_dir`` (no output written).
+
+    Many jobs start from the same feature table, so within a session it is
+    built once, written as Parquet under the checkpoint root and read from
+    there, keyed by the inputs' sizes and modification times, the reporting
+    date and the options. Inputs that cannot be fingerprinted (remote
+    storage) are rebuilt on every call.
+    """
+    fingerprint = _input_fingerprint(data_dir)
+    if fingerprint is None:
+        return build_customer_features(*read_inputs(spark, data_dir), as_of, **options)
+    key = (spark.sparkContext.applicationId, str(as_of), tuple(sorted(options.items())), fingerprint)
+    if key not in _FEATURE_TABLES:
+        from shopsignal.session import materialize
+
+        built = build_customer_features(*read_inputs(spark, data_dir), as_of, **options)
+        _FEATURE_TABLES[key] = materialize(built, "feature_table")
+    return _FEATURE_TABLES[key]
 
 
 def labelled_features(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:

@@ -42,3 +42,25 @@ def test_features_do_not_depend_on_partitioning(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert sorted(a, key=lambda r: r["customer_id"]) == sorted(b, key=lambda r: r["customer_id"])
+
+
+def test_feature_table_reuse_follows_input_changes(spark, small_dir, tmp_path):
+    import shutil
+
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from shopsignal.plans.features import features_for
+
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    for name in ("shoppers", "purchases", "browse_sessions"):
+        shutil.copy(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+    first = features_for(spark, str(folder))
+    assert features_for(spark, str(folder)) is first
+    spent = first.agg(F.sum("purchase_frequency")).first()[0]
+    purchases = pq.read_table(folder / "purchases.parquet")
+    pq.write_table(purchases.filter(pc.field("quantity") > 1), folder / "purchases.parquet")
+    second = features_for(spark, str(folder))
+    assert second is not first
+    assert second.agg(F.sum("purchase_frequency")).first()[0] < spent
