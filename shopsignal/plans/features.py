@@ -151,7 +151,7 @@ def read_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 _FEATURE_TABLES: dict[tuple, DataFrame] = {}
 
 
-def _input_fingerprint(data_dir: str) -> tuple | None:
+def input_fingerprint(data_dir: str) -> tuple | None:
     """Sizes and modification times of the feature inputs, or None when they are not local files."""
     import os
 
@@ -177,7 +177,7 @@ def features_for(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF,
     date and the options. Inputs that cannot be fingerprinted (remote
     storage) are rebuilt on every call.
     """
-    fingerprint = _input_fingerprint(data_dir)
+    fingerprint = input_fingerprint(data_dir)
     if fingerprint is None:
         return build_customer_features(*read_inputs(spark, data_dir), as_of, **options)
     key = (spark.sparkContext.applicationId, str(as_of), tuple(sorted(options.items())), fingerprint)
