@@ -134,3 +134,45 @@ def test_roundtrip_counts_rejected_and_unmatched_rows(spark, tmp_path):
     back = csv_io.read_csv_dir(spark, str(folder), schemas.PRODUCT_CATALOG, mode="PERMISSIVE")
     row = export.roundtrip_counts(original, back, "product_catalog").first()
     assert (row["rows_written"], row["rows_read"], row["rows_rejected"], row["rows_matched"]) == (2, 2, 1, 1)
+
+
+class _Reply:
+    def __init__(self, body: bytes):
+        self.body = body
+
+    def read(self):
+        return self.body
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        return False
+
+
+def test_http_transport_replaces_index_and_counts_item_errors(monkeypatch):
+    import urllib.error
+    import urllib.request
+
+    calls = []
+
+    def fake_urlopen(req, timeout=None):
+        calls.append((req.get_method(), req.full_url, req.data))
+        if req.get_method() == "DELETE":
+            raise urllib.error.HTTPError(req.full_url, 404, "missing", {}, None)
+        if req.full_url.endswith("/_bulk"):
+            # Made-up bulk reply: the second document was rejected.
+            items = [{"index": {"_id": "a", "status": 201}}, {"index": {"_id": "b", "status": 400, "error": {"type": "mapper_parsing_exception"}}}]
+            return _Reply(json.dumps({"errors": True, "items": items}).encode())
+        return _Reply(b"{}")
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    transport = bulk.HttpTransport("http://search.invalid:9200")
+    assert transport.ping()
+    transport.replace_index("customers", bulk.index_mapping({"signup_date": "date", "total_spent": "double"}))
+    body = bulk.bulk_body([("customers", "a", '{"x":1}'), ("customers", "b", '{"x":"bad"}')])
+    assert transport.send("customers", "p0-c0", body, 2) == (1, 1)
+    methods = [m for m, _, _ in calls]
+    assert methods == ["GET", "DELETE", "PUT", "POST"]
+    mapping = json.loads(calls[2][2])
+    assert mapping["mappings"]["properties"]["total_spent"] == {"type": "double"}
