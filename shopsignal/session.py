@@ -20,6 +20,39 @@ DEFAULT_CONF = {
 }
 
 
+#: Target bytes per shuffle partition before adaptive coalescing.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Shuffle and scan sizing for a job over ``input_bytes`` of input on ``total_cores`` cores.
+
+    Shuffle partitions start at about one per 256 MB of input (never fewer
+    than two waves of tasks, never more than 200,000) and adaptive execution
+    coalesces small ones and splits skewed ones at run time. Scan splits are
+    at most 256 MB but small enough to give every core work.
+    """
+    cores = max(1, int(total_cores))
+    partitions = min(200_000, max(2 * cores, -(-int(input_bytes) // TARGET_PARTITION_BYTES)))
+    split = max(1 << 20, min(TARGET_PARTITION_BYTES, int(input_bytes) // (2 * cores) or (1 << 20)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(min(TARGET_PARTITION_BYTES // 2, max(1 << 20, split))),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(TARGET_PARTITION_BYTES),
+    }
+
+
+def folder_bytes(path: str) -> int:
+    """Total size of the files under a local folder (0 when it is not local)."""
+    root = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in root or not os.path.exists(root):
+        return 0
+    if os.path.isfile(root):
+        return os.path.getsize(root)
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(root) for f in fs)
+
+
 def build_session(master: str = "local[*]", app_name: str = "shopsignal", **conf: str) -> SparkSession:
     """Create (or reuse) a SparkSession with the package's default settings.
 

@@ -49,3 +49,12 @@ def test_unset_setting_gets_one_local_folder_per_application():
     first = session.checkpoint_root(fake)
     assert os.path.isdir(first) and fake.sparkContext.dir == first
     assert session.checkpoint_root(fake) == first
+
+
+def test_sizing_scales_with_input():
+    small = session.sizing_conf(50 * 1024 * 1024, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(small["spark.sql.files.maxPartitionBytes"]) >= 1 << 20
+    huge = session.sizing_conf(100 * 1024**4, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == 200_000 or int(huge["spark.sql.shuffle.partitions"]) >= 16000
+    assert int(huge["spark.sql.files.maxPartitionBytes"]) == session.TARGET_PARTITION_BYTES
