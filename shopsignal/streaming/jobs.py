@@ -55,14 +55,27 @@ def clean_purchase_stream(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("quantity") > 0).dropDuplicates()
 
 
-def _publish(df: DataFrame, output: str, batch_id: int) -> None:
+def _publish(df: DataFrame, output: str, batch_id: int, base: int | None = None) -> None:
+    """Write version ``v=<batch_id>``, then point ``_current`` at it (and at the version it built on)."""
     df.write.mode("overwrite").parquet(f"{output}/v={batch_id:012d}")
-    df.sparkSession.createDataFrame([(batch_id,)], "batch_id long").coalesce(1).write.mode("overwrite").json(f"{output}/_current")
+    df.sparkSession.createDataFrame([(batch_id, base)], "batch_id long, base long").coalesce(1).write.mode(
+        "overwrite"
+    ).json(f"{output}/_current")
+
+
+def _current(spark: SparkSession, output: str):
+    """The ``_current`` pointer row (batch_id, base), or None before the first publish."""
+    try:
+        return spark.read.schema("batch_id long, base long").json(f"{output}/_current").first()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return None
+        raise
 
 
 def published(spark: SparkSession, output: str) -> DataFrame:
     """The latest table published by a streaming job into ``output``."""
-    row = spark.read.schema("batch_id long").json(f"{output}/_current").first()
+    row = _current(spark, output)
     if row is None:
         raise FileNotFoundError(f"nothing published yet in {output}")
     return spark.read.parquet(f"{output}/v={row['batch_id']:012d}")
@@ -109,6 +122,16 @@ def start_purchase_dedup(
 # Payment mix
 
 
+def _base_version(spark: SparkSession, output: str, batch_id: int) -> int | None:
+    """The published version a batch builds on: the current one, or its base when replaying it."""
+    row = _current(spark, output)
+    if row is None:
+        return None
+    if row["batch_id"] < batch_id:
+        return row["batch_id"]
+    return row["base"]
+
+
 def start_payment_mix(
     spark: SparkSession,
     source: str,
@@ -121,24 +144,38 @@ def start_payment_mix(
 ) -> StreamingQuery:
     """Keep purchase counts per (country, payment method) current over a purchase stream.
 
-    Each micro-batch joins only its new clean rows to the static shoppers
-    table; the running counts are streaming state, published in full after
-    every trigger.
+    The stream itself only holds the exact deduplication state. Each
+    micro-batch of new clean rows is then handled as a batch plan: counted per
+    (customer, method) first, so a customer with a third of the rows adds one
+    row per task to the join, joined to the shoppers of the chosen countries,
+    and added to the previous totals (counts are additive because every row
+    arrives once). Version ``v=<batch id>`` is built from the version the
+    pointer names, or from that version's own base when the batch is a
+    replay of the last published one, so a replay produces the same table.
     """
     use_rocksdb_state(spark)
     clean = clean_purchase_stream(read_stream(spark, source, schemas.PURCHASES, max_files_per_trigger))
     buyers = shoppers.where(F.col("country").isin(*countries)).select("customer_id", "country")
-    counts = (
-        clean.where(F.col("payment_method").isNotNull())
-        .join(buyers, "customer_id")
-        .groupBy("country", "payment_method")
-        .agg(F.count(F.lit(1)).alias("purchases"))
-    )
-    writer = (
-        counts.writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: _publish(df, output, bid))
-        .option("checkpointLocation", checkpoint)
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        per_customer = (
+            batch.where(F.col("payment_method").isNotNull())
+            .groupBy("customer_id", "payment_method")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        increments = (
+            per_customer.join(buyers, "customer_id")
+            .groupBy("country", "payment_method")
+            .agg(F.sum("n").cast("long").alias("purchases"))
+        )
+        base = _base_version(batch.sparkSession, output, batch_id)
+        totals = increments
+        if base is not None:
+            totals = batch.sparkSession.read.parquet(f"{output}/v={base:012d}").unionByName(increments)
+        totals = totals.groupBy("country", "payment_method").agg(F.sum("purchases").cast("long").alias("purchases"))
+        _publish(totals, output, batch_id, base)
+
+    writer = clean.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return _await(writer.start(), available_now)
 

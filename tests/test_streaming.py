@@ -87,3 +87,15 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, odd_dir, tm
     again = store.apply("b2", *b2)
     expected = features.features_for(spark, odd_dir)
     assert _equal(after, expected) and _equal(again, expected)
+
+
+def test_replayed_batch_builds_on_the_same_base(spark, tmp_path):
+    out = str(tmp_path / "versions")
+    table = spark.createDataFrame([("Ghana", "Cash", 1)], "country string, payment_method string, purchases long")
+    assert jobs._base_version(spark, out, 0) is None
+    jobs._publish(table, out, 0, None)
+    assert jobs._base_version(spark, out, 1) == 0
+    jobs._publish(table, out, 1, 0)
+    assert jobs._base_version(spark, out, 1) == 0
+    assert jobs._base_version(spark, out, 2) == 1
+    assert jobs.published(spark, out).count() == 1
