@@ -108,6 +108,9 @@ def test_churn_models_beat_chance_on_held_out_shoppers(spark, small_dir, algorit
     assert all(0.0 <= r["churn_probability"] <= 1.0 for r in scored)
     assert all(r["predicted"] == (1 if r["churn_probability"] > 0.5 else 0) for r in scored)
     assert metrics.roc_auc(run.scored, "is_churned", "churn_probability") > 0.6
+    assert run.report["test_rows"] == run.test_rows and run.report["auc"] > 0.6
+    assert [r["label"] for r in run.report["classification_report"]] == ["0", "1", "accuracy", "macro avg", "weighted avg"]
+    assert ("feature_importances" in run.report) == (algorithm == "boosted")
 
 
 def test_saved_model_scores_the_same(spark, small_dir):
