@@ -64,3 +64,27 @@ def test_feature_table_reuse_follows_input_changes(spark, small_dir, tmp_path):
     second = features_for(spark, str(folder))
     assert second is not first
     assert second.agg(F.sum("purchase_frequency")).first()[0] < spent
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, small_dir, tmp_path):
+    from shopsignal.plans import exploration, export
+
+    def run():
+        feats = build_customer_features(
+            tables.shoppers(spark, small_dir), tables.purchases(spark, small_dir), tables.browse_sessions(spark, small_dir), EXPORT_AS_OF
+        ).collect()
+        trend = exploration.monthly_sales_trend(spark, small_dir).collect()
+        docs = export.customer_documents(spark, small_dir).collect()
+        return sorted(map(repr, feats)), sorted(map(repr, trend)), sorted(map(repr, docs))
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = run()
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        la = run()
+        back = export.feature_csv_export(spark, small_dir, str(tmp_path / "csv"))
+        assert back.count() == len(utc[0])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert utc == la
