@@ -216,11 +216,11 @@ def customer_features(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS
 
 
 def customer_features_legacy(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF, output: str | None = None) -> DataFrame:
-    """The alternative feature job: half-up rounding, calendar-day recency,
-    null recency for non-buyers and a kept ``bounced_sessions`` count.
+    """The alternative feature job, written as Parquet and returned as read back.
 
-    The result is written as a Parquet folder (replacing earlier output) and
-    returned as read back.
+    It differs from :func:`customer_features` in half-up rounding,
+    calendar-day recency, null recency for non-buyers and a kept
+    ``bounced_sessions`` count. Earlier output is replaced.
     """
     from shopsignal.session import new_work_dir
 
