@@ -52,18 +52,23 @@ def export_transaction_documents(spark: SparkSession, data_dir: str) -> DataFram
     return transaction_documents(spark, data_dir)
 
 
-def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None) -> DataFrame:
+def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None, output: str | None = None) -> DataFrame:
     """Replace both indexes and load them in chunks of 500 and 1,000; report the counts.
 
-    Without a transport the documents go to an offline folder target under
-    the session's checkpoint root.
+    With a transport (for example :class:`shopsignal.sources.bulk.HttpTransport`)
+    the chunks are sent from every partition. Without one, the chunks are
+    written as bulk request files (one chunk per file) under ``output`` or a
+    fresh folder of the session's checkpoint root, ready to be sent later.
     """
-    if transport is None:
-        transport = bulk.FolderTransport(new_work_dir(spark, "search_index"))
-    results = [
-        bulk.bulk_load(customer_documents(spark, data_dir), transport, CUSTOMER_INDEX, documents.CUSTOMER_MAPPING, CUSTOMER_CHUNK),
-        bulk.bulk_load(transaction_documents(spark, data_dir), transport, TRANSACTION_INDEX, documents.TRANSACTION_MAPPING, TRANSACTION_CHUNK),
+    loads = [
+        (customer_documents(spark, data_dir), CUSTOMER_INDEX, documents.CUSTOMER_MAPPING, CUSTOMER_CHUNK),
+        (transaction_documents(spark, data_dir), TRANSACTION_INDEX, documents.TRANSACTION_MAPPING, TRANSACTION_CHUNK),
     ]
+    if transport is None:
+        root = output or new_work_dir(spark, "search_index")
+        results = [bulk.write_bulk_files(docs, root, index, mapping, chunk) for docs, index, mapping, chunk in loads]
+    else:
+        results = [bulk.bulk_load(docs, transport, index, mapping, chunk) for docs, index, mapping, chunk in loads]
     return spark.createDataFrame(
         [(r["index_name"], r["chunk_size"], r["documents"], r["chunks"], r["success"], r["failed"], r["skipped"]) for r in results],
         "index_name string, chunk_size int, documents bigint, chunks bigint, success bigint, failed bigint, skipped boolean",

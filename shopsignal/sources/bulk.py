@@ -172,3 +172,38 @@ def bulk_load(docs: DataFrame, transport, index: str, mapping: dict[str, str], c
         "failed": int(counts["failed"] or 0),
         "skipped": False,
     }
+
+
+def write_bulk_files(docs: DataFrame, path: str, index: str, mapping: dict[str, str], chunk_size: int) -> dict:
+    """Write ``docs`` as bulk request files under ``path`` (replacing earlier output), one chunk per file.
+
+    Each record is an action line and its document; ``maxRecordsPerFile``
+    caps every file at ``chunk_size`` documents, so each file is one bulk
+    request that a loader can send as is. Spark's own writer does the work,
+    so the target can be any file system the cluster uses, and a retried
+    task rewrites its own files only. The index mapping is written beside
+    the files.
+    """
+    action = F.to_json(
+        F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))
+    )
+    lines = docs.where(F.col("index_name") == index).select(F.concat(action, F.lit("\n"), F.col("document")).alias("value"))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", int(chunk_size)).text(f"{path}/{index}/bulk")
+    spark = docs.sparkSession
+    spark.createDataFrame([(json.dumps(index_mapping(mapping)),)], "value string").coalesce(1).write.mode(
+        "overwrite"
+    ).text(f"{path}/{index}/mapping")
+    back = spark.read.text(f"{path}/{index}/bulk")
+    written = back.select(back["_metadata.file_path"].alias("f"), "value")
+    counts = written.where(F.col("value").startswith('{"index"')).agg(
+        F.count(F.lit(1)).alias("documents"), F.count_distinct("f").alias("chunks")
+    ).first()
+    return {
+        "index_name": index,
+        "chunk_size": chunk_size,
+        "documents": int(counts["documents"]),
+        "chunks": int(counts["chunks"]),
+        "success": int(counts["documents"]),
+        "failed": 0,
+        "skipped": False,
+    }

@@ -176,3 +176,24 @@ def test_http_transport_replaces_index_and_counts_item_errors(monkeypatch):
     assert methods == ["GET", "DELETE", "PUT", "POST"]
     mapping = json.loads(calls[2][2])
     assert mapping["mappings"]["properties"]["total_spent"] == {"type": "double"}
+
+
+def test_bulk_files_hold_one_chunk_each(spark, small_dir, tmp_path):
+    result = export.search_index_bulk_load(spark, small_dir, output=str(tmp_path / "bulk"))
+    rows = {r["index_name"]: r for r in result.collect()}
+    customers = spark.read.parquet(f"{small_dir}/shoppers.parquet").count()
+    assert rows["customers"]["documents"] == customers and rows["customers"]["failed"] == 0
+    folder = tmp_path / "bulk" / "customers" / "bulk"
+    files = [f for f in os.listdir(folder) if f.startswith("part-")]
+    assert len(files) == rows["customers"]["chunks"]
+    ids = []
+    for f in files:
+        lines = (folder / f).read_text().splitlines()
+        assert 0 < len(lines) <= 2 * 500 and len(lines) % 2 == 0
+        ids += [json.loads(a)["index"]["_id"] for a in lines[0::2]]
+        for doc in lines[1::2]:
+            json.loads(doc)
+    assert len(ids) == len(set(ids)) == customers
+    mapping = json.loads((tmp_path / "bulk" / "customers" / "mapping").glob("part-*").__next__().read_text())
+    assert mapping["mappings"]["properties"]["purchase_frequency"] == {"type": "integer"}
+    assert rows["transactions"]["documents"] == export.transaction_documents(spark, small_dir).count()
