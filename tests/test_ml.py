@@ -153,3 +153,16 @@ def test_exact_quantiles_match_numpy_lower(spark):
     for bracket in (100, 10**6):
         got = exact_quantiles(df, ["x"], probs, max_bracket_rows=bracket)["x"]
         assert got == [float(np.quantile(values, p, method="lower")) for p in probs]
+
+
+def test_missed_bracket_is_widened_not_abandoned(spark, monkeypatch):
+    import numpy as np
+
+    from shopsignal.operators import statistics
+
+    values = [float((i * 7919) % 100_003) for i in range(30_000)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    monkeypatch.setattr(statistics, "_MARGINS", (0.0, 32.0))
+    got = statistics.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], max_bracket_rows=1000)["x"]
+    assert got == [float(np.quantile(values, p, method="lower")) for p in (0.1, 0.5, 0.9)]
+    assert statistics.exact_medians(df, ["x"], max_bracket_rows=1000)["x"] == float(np.median(values))
