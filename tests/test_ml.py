@@ -166,3 +166,14 @@ def test_missed_bracket_is_widened_not_abandoned(spark, monkeypatch):
     got = statistics.exact_quantiles(df, ["x"], [0.1, 0.5, 0.9], max_bracket_rows=1000)["x"]
     assert got == [float(np.quantile(values, p, method="lower")) for p in (0.1, 0.5, 0.9)]
     assert statistics.exact_medians(df, ["x"], max_bracket_rows=1000)["x"] == float(np.median(values))
+
+
+def test_too_many_levels_is_an_error(spark):
+    import pytest as _pytest
+
+    from shopsignal.ml.preprocessing import distinct_levels
+
+    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
+    assert len(distinct_levels(df, ["c"])["c"]) == 50
+    with _pytest.raises(ValueError):
+        distinct_levels(df, ["c"], max_levels=10)
