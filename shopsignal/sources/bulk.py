@@ -7,10 +7,12 @@ per-partition counts are summed by Spark. Chunk identities are stable
 (index, partition, chunk number) and so are document ids, so a retried task
 re-sends the same chunks and the target ends in the same state.
 
-Two transports are provided: :class:`FolderTransport` writes bulk bodies to
-a folder (an offline target, also used in tests) and :class:`HttpTransport`
-posts them to a search cluster's ``_bulk`` endpoint. Index replacement (drop,
-then create with a mapping) happens once on the driver before the load.
+Two transports are provided: :class:`HttpTransport` posts bodies to a
+search cluster's ``_bulk`` endpoint and :class:`FolderTransport` writes them
+to a local or mounted folder. Index replacement (drop, then create with a
+mapping) happens once on the driver before the load. For an offline load on
+any cluster file system, :func:`write_bulk_files` lets Spark write the bulk
+bodies itself, one chunk per file.
 """
 
 from __future__ import annotations

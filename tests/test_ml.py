@@ -169,11 +169,9 @@ def test_missed_bracket_is_widened_not_abandoned(spark, monkeypatch):
 
 
 def test_too_many_levels_is_an_error(spark):
-    import pytest as _pytest
-
     from shopsignal.ml.preprocessing import distinct_levels
 
     df = spark.range(50).select(F.col("id").cast("string").alias("c"))
     assert len(distinct_levels(df, ["c"])["c"]) == 50
-    with _pytest.raises(ValueError):
+    with pytest.raises(ValueError):
         distinct_levels(df, ["c"], max_levels=10)
