@@ -183,9 +183,6 @@ def start_payment_mix(
 # ---------------------------------------------------------------------------
 # Customer features
 
-_ACTIVITY = "customer_id string, kind string, product_category string, last_date timestamp_ntz, rows long, sum1 long, cnt1 long, flags long, sum2 long, cnt2 long"
-
-
 def activity_stream(purchases: DataFrame, sessions: DataFrame) -> DataFrame:
     """Clean purchases and sessions as one stream of partial-aggregate inputs.
 
