@@ -28,10 +28,6 @@ def table_shape(df: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _long_rows(wide: DataFrame, value_cols: list[str], var: str, val: str) -> DataFrame:
-    return wide.unpivot([], value_cols, var, val)
-
-
 def null_counts(df: DataFrame) -> DataFrame:
     """Rows of (``column_name``, ``nulls``, ``rows``) for every column of ``df`` (NaN is already null)."""
     aggs = [F.count_if(F.col(c).isNull()).alias(c) for c in df.columns]

@@ -24,26 +24,6 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions.expressions import HALF_EVEN, rate, rounded_mean, scaled_long
 
-#: Mergeable purchase partial columns: (merge function, column).
-PURCHASE_PARTIALS = {
-    "last_purchase_date": F.max,
-    "rows": F.sum,
-    "cents": F.sum,
-    "amounts": F.sum,
-    "returns": F.sum,
-}
-
-#: Mergeable session partial columns.
-SESSION_PARTIALS = {
-    "dur_cents": F.sum,
-    "durs": F.sum,
-    "pages": F.sum,
-    "page_rows": F.sum,
-    "sessions": F.sum,
-    "bounced": F.sum,
-}
-
-
 def purchase_partials(clean: DataFrame, key: str = "customer_id") -> DataFrame:
     """Per (customer, category): latest date, rows, cents, non-null amounts, returns."""
     return clean.groupBy(key, "product_category").agg(
@@ -56,7 +36,11 @@ def purchase_partials(clean: DataFrame, key: str = "customer_id") -> DataFrame:
 
 
 def merge_partials(partials: DataFrame, keys: list[str], spec: dict) -> DataFrame:
-    """Merge partial aggregates that share ``keys`` (e.g. from two batches)."""
+    """Merge partial aggregates that share ``keys`` (e.g. from two batches).
+
+    ``spec`` maps each partial column to its merge function, such as
+    ``F.sum`` for counts and sums or ``F.max`` for latest dates.
+    """
     return partials.groupBy(*keys).agg(*[fn(c).alias(c) for c, fn in spec.items()])
 
 

@@ -141,7 +141,3 @@ EXCLUDED_FROM_MODEL = [
     "recency_days",
 ]
 
-
-def ddl(schema: T.StructType) -> str:
-    """Return the schema as a DDL string, e.g. for a streaming reader."""
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)

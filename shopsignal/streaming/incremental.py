@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 
 from shopsignal import schemas
 from shopsignal.operators.cleaning import clean_purchases
+from shopsignal.operators.rollups import merge_partials
 from shopsignal.plans.features import EXPORT_AS_OF
 from shopsignal.streaming.jobs import activity_partials, activity_stream, features_from_partials
 
-_PARTIAL_SUMS = ["rows", "sum1", "cnt1", "flags", "sum2", "cnt2"]
+#: How stored and new activity partials combine.
+_MERGE = {"last_date": F.max, **{c: F.sum for c in ("rows", "sum1", "cnt1", "flags", "sum2", "cnt2")}}
 
 
 def _safe(batch_id: str) -> str:
@@ -96,11 +98,8 @@ class IncrementalFeatureStore:
         if previous is None:
             merged = delta
         else:
-            keys = ["customer_id", "kind", "product_category"]
             both = self._partials(previous).unionByName(delta)
-            merged = both.groupBy(*keys).agg(
-                F.max("last_date").alias("last_date"), *[F.sum(c).alias(c) for c in _PARTIAL_SUMS]
-            )
+            merged = merge_partials(both, ["customer_id", "kind", "product_category"], _MERGE)
         merged.write.mode("overwrite").parquet(f"{self.root}/partials/batch={batch_id}")
         merged = self._partials(batch_id)
 
