@@ -7,7 +7,10 @@ Instead of rebuilding every shopper's features, each batch:
 2. turns the new clean purchases and the new sessions into partial
    aggregates and merges them with the stored partials;
 3. recomputes features for the touched shoppers only and replaces their
-   rows, keeping every other row as it was.
+   rows, keeping every other row as it was. The feature table is stored in
+   customer-hash buckets, and a batch rewrites only the buckets holding a
+   shopper it touches; a small manifest per batch names the folder holding
+   each bucket's current rows.
 
 Each step writes a new version folder; a batch counts as applied once its
 ledger entry is written, so re-applying a batch is a no-op and a crash in
@@ -18,8 +21,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopsignal import schemas
 from shopsignal.operators.cleaning import clean_purchases
@@ -27,10 +31,17 @@ from shopsignal.operators.rollups import merge_partials
 from shopsignal.plans.features import EXPORT_AS_OF
 from shopsignal.streaming.jobs import activity_partials, activity_stream, features_from_partials
 
+#: Customer-hash buckets of the stored feature table; a batch rewrites only the buckets it touches.
+FEATURE_BUCKETS = 64
+
 #: How stored and new activity partials combine.
 _MERGE = {"last_date": F.max, **{c: F.sum for c in ("rows", "sum1", "cnt1", "flags", "sum2", "cnt2")}}
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(F.col("customer_id")), F.lit(FEATURE_BUCKETS)).cast("int")
+
+
 def _safe(batch_id: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch_id):
         raise ValueError(f"batch id {batch_id!r} must be letters, digits, '_', '.' or '-'")
@@ -60,12 +71,27 @@ class IncrementalFeatureStore:
         applied = self._applied()
         return applied[-1] if applied else None
 
+    def _manifest(self, batch: str) -> dict[int, str]:
+        """Bucket -> batch folder holding that bucket's current feature rows."""
+        rows = self.spark.read.schema("bucket int, source string").parquet(f"{self.root}/manifest/batch={batch}").collect()
+        return {r["bucket"]: r["source"] for r in rows}
+
+    def _features_of(self, manifest: dict[int, str], buckets: set[int] | None = None) -> DataFrame:
+        paths = [
+            f"{self.root}/features/batch={src}/bucket={b}"
+            for b, src in sorted(manifest.items())
+            if buckets is None or b in buckets
+        ]
+        if not paths:
+            return self.spark.createDataFrame([], schemas.CUSTOMER_FEATURES)
+        return self.spark.read.schema(schemas.CUSTOMER_FEATURES).parquet(*paths)
+
     def current(self) -> DataFrame:
         """The feature table as of the last applied batch."""
         last = self._current_batch()
         if last is None:
             raise FileNotFoundError(f"no batch applied in {self.root}")
-        return self.spark.read.parquet(f"{self.root}/features/batch={last}")
+        return self._features_of(self._manifest(last))
 
     def _partials(self, batch: str) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/partials/batch={batch}")
@@ -103,15 +129,28 @@ class IncrementalFeatureStore:
         merged.write.mode("overwrite").parquet(f"{self.root}/partials/batch={batch_id}")
         merged = self._partials(batch_id)
 
+        touched_buckets = {r[0] for r in touched.select(_bucket()).distinct().collect()}
         if previous is None:
+            manifest: dict[int, str] = {}
             features = features_from_partials(self.shoppers, merged, self.as_of)
         else:
-            old = self.spark.read.parquet(f"{self.root}/features/batch={previous}")
+            manifest = self._manifest(previous)
+            old = self._features_of(manifest, touched_buckets)
             hit_shoppers = self.shoppers.join(touched, "customer_id", "left_semi")
             hit_partials = merged.join(touched, "customer_id", "left_semi")
             refreshed = features_from_partials(hit_shoppers, hit_partials, self.as_of)
             features = old.join(touched, "customer_id", "left_anti").unionByName(refreshed)
-        features.write.mode("overwrite").parquet(f"{self.root}/features/batch={batch_id}")
+        # Only the buckets this batch touches are rewritten (all of them for the first batch).
+        out = f"{self.root}/features/batch={batch_id}"
+        features.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(out)
+        written_schema = T.StructType(schemas.CUSTOMER_FEATURES.fields + [T.StructField("bucket", T.IntegerType())])
+        written = {r[0] for r in self.spark.read.schema(written_schema).parquet(out).select("bucket").distinct().collect()}
+        for b in (touched_buckets if previous is not None else set()) - written:
+            manifest.pop(b, None)
+        manifest.update({b: batch_id for b in written})
+        self.spark.createDataFrame(sorted(manifest.items()), "bucket int, source string").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/manifest/batch={batch_id}")
 
         self.spark.createDataFrame([(batch_id, len(applied))], "batch_id string, seq long").coalesce(1).write.mode(
             "append"

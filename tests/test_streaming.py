@@ -99,3 +99,20 @@ def test_replayed_batch_builds_on_the_same_base(spark, tmp_path):
     assert jobs._base_version(spark, out, 1) == 0
     assert jobs._base_version(spark, out, 2) == 1
     assert jobs.published(spark, out).count() == 1
+
+
+def test_small_batch_rewrites_only_its_bucket(spark, small_dir, tmp_path):
+    import os
+
+    purchases = tables.purchases(spark, small_dir)
+    sessions = tables.browse_sessions(spark, small_dir)
+    shoppers = tables.shoppers(spark, small_dir)
+    one = shoppers.select("customer_id").orderBy("customer_id").first()["customer_id"]
+    first_p = purchases.where(F.col("customer_id") != one)
+    first_s = sessions.where(F.col("customer_id") != one)
+    store = IncrementalFeatureStore(spark, str(tmp_path / "store"), shoppers)
+    store.apply("b1", first_p, first_s)
+    after = store.apply("b2", purchases.where(F.col("customer_id") == one), sessions.where(F.col("customer_id") == one))
+    written = [d for d in os.listdir(tmp_path / "store" / "features" / "batch=b2") if d.startswith("bucket=")]
+    assert len(written) == 1
+    assert _equal(after, features.build_customer_features(shoppers, purchases, sessions, features.EXPORT_AS_OF))
