@@ -27,7 +27,7 @@ TOPICS = {
 MIX_TARGETS = {
     "source": {f"src{number}": 0.05 for number in range(20)},
     "lang": {"en": 0.5, "de": 0.18, "fr": 0.18},
-    "topic": {"legal": 0.05, "contact": 0.1},
+    "topic": {"legal": 0.03, "contact": 0.05},
 }
 
 
