@@ -32,12 +32,15 @@ def fit_weights(cells: DataFrame, targets: Targets) -> DataFrame:
     ``cells`` has one row per combination of categories, so its size is bounded by the numbers of
     targets; it is fitted in one partition without a shuffle. Each pass scales the cells of every
     category to its target, one dimension after the other. Targets of a dimension are scaled to sum to
-    1 over the categories that have tokens; REST keeps its own share if it has no target.
+    1 over the categories that have tokens. Without a target, REST gets what the others leave of 1, or keeps
+    its own share if they leave nothing.
     """
     total = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
     fitted = cells.where("tokens > 0").coalesce(1).withColumn("weight", F.col("tokens") / total)
     for dimension, shares in targets.items():
         of_category = Window.partitionBy(dimension)
+        left = 1 - sum(shares.values())
+        shares = {REST: left, **shares} if left > TOLERANCE else shares
         target = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col(dimension)]
         fitted = fitted.withColumn(f"_{dimension}", F.coalesce(target.cast("double"), F.sum("weight").over(of_category)))
         once = F.when(F.row_number().over(of_category.orderBy(*targets)) == 1, F.col(f"_{dimension}"))

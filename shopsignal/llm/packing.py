@@ -93,7 +93,7 @@ def configurations(counts: np.ndarray, capacity: int, rounds: int = PRICE_ROUNDS
             for row in rows:
                 served[row] += amount
     scale = 1.0 / max(1.0, float((served / need).min()))
-    return sorted(((amount * scale, list(items)) for items, amount in found.items()), key=lambda x: (-sum(x[1]), -x[0], x[1]))
+    return sorted(((amount * scale, list(items)) for items, amount in found.items()), key=lambda x: (-x[1][0], -sum(x[1]), -x[0], x[1]))
 
 
 def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
@@ -120,7 +120,7 @@ def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
     if left.any():
         for amount, items in configurations(left, capacity):
             if sum(items) < capacity:
-                break
+                continue
             most = min(int(left[item]) // items.count(item) for item in set(items))
             if times := min(most, int(np.ceil(amount))):
                 use(items, times)

@@ -20,7 +20,7 @@ SHARD_BYTES = 32 * 1024 * 1024
 #: Kinds of content by what a text mentions, the first that fits.
 TOPICS = {
     "legal": r"(?i)licen[cs]e|copyright|all rights reserved",
-    "contact": r"[\w.+-]+@[\w-]+\.\w|\+?\d[\d ()-]{8,}\d",
+    "contact": r"[\w.+-]@[\w-]+\.\w|\+?\d[\d ()-]{8,}\d",
 }
 
 #: Token shares of the training mix: every source the same, and less English than the corpus has.
