@@ -9,9 +9,9 @@ in executor memory.
 
 Every query checkpoints its progress and state, so a stop and restart from
 the same checkpoint neither loses nor double-counts a row. Published tables
-are written per micro-batch into ``v=<batch id>`` folders and a small
-``_current`` pointer is written last; a replayed batch rewrites the same
-folder with the same content.
+are written per micro-batch into ``v=<batch id>`` folders, each with a small
+record of its own that is written last; a replayed batch rewrites its own
+folder and record with the same content and touches no other.
 """
 
 from __future__ import annotations
@@ -55,30 +55,32 @@ def clean_purchase_stream(purchases: DataFrame) -> DataFrame:
     return purchases.where(F.col("quantity") > 0).dropDuplicates()
 
 
-def _publish(df: DataFrame, output: str, batch_id: int, base: int | None = None) -> None:
-    """Write version ``v=<batch_id>``, then point ``_current`` at it (and at the version it built on)."""
+def _publish(df: DataFrame, output: str, batch_id: int) -> None:
+    """Write version ``v=<batch_id>``, then its record; records of other versions stay as they are."""
     df.write.mode("overwrite").parquet(f"{output}/v={batch_id:012d}")
-    df.sparkSession.createDataFrame([(batch_id, base)], "batch_id long, base long").coalesce(1).write.mode(
-        "overwrite"
-    ).json(f"{output}/_current")
+    record = df.sparkSession.createDataFrame([(batch_id,)], "batch_id long").coalesce(1)
+    record.write.mode("overwrite").json(f"{output}/published/batch={batch_id}")
 
 
-def _current(spark: SparkSession, output: str):
-    """The ``_current`` pointer row (batch_id, base), or None before the first publish."""
+def _latest(spark: SparkSession, output: str, before: int | None = None) -> int | None:
+    """The last published version, or the last one before a batch; None if there is none."""
     try:
-        return spark.read.schema("batch_id long, base long").json(f"{output}/_current").first()
+        found = spark.read.schema("batch_id long").option("recursiveFileLookup", "true").json(f"{output}/published")
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+    if before is not None:
+        found = found.where(F.col("batch_id") < before)
+    return found.agg(F.max("batch_id")).first()[0]
 
 
 def published(spark: SparkSession, output: str) -> DataFrame:
     """The latest table published by a streaming job into ``output``."""
-    row = _current(spark, output)
-    if row is None:
+    latest = _latest(spark, output)
+    if latest is None:
         raise FileNotFoundError(f"nothing published yet in {output}")
-    return spark.read.parquet(f"{output}/v={row['batch_id']:012d}")
+    return spark.read.parquet(f"{output}/v={latest:012d}")
 
 
 def _await(query: StreamingQuery, available_now: bool) -> StreamingQuery:
@@ -122,16 +124,6 @@ def start_purchase_dedup(
 # Payment mix
 
 
-def _base_version(spark: SparkSession, output: str, batch_id: int) -> int | None:
-    """The published version a batch builds on: the current one, or its base when replaying it."""
-    row = _current(spark, output)
-    if row is None:
-        return None
-    if row["batch_id"] < batch_id:
-        return row["batch_id"]
-    return row["base"]
-
-
 def start_payment_mix(
     spark: SparkSession,
     source: str,
@@ -149,9 +141,8 @@ def start_payment_mix(
     (customer, method) first, so a customer with a third of the rows adds one
     row per task to the join, joined to the shoppers of the chosen countries,
     and added to the previous totals (counts are additive because every row
-    arrives once). Version ``v=<batch id>`` is built from the version the
-    pointer names, or from that version's own base when the batch is a
-    replay of the last published one, so a replay produces the same table.
+    arrives once). Version ``v=<batch id>`` is built from the last version
+    before it, so a replay produces the same table.
     """
     use_rocksdb_state(spark)
     clean = clean_purchase_stream(read_stream(spark, source, schemas.PURCHASES, max_files_per_trigger))
@@ -168,12 +159,12 @@ def start_payment_mix(
             .groupBy("country", "payment_method")
             .agg(F.sum("n").cast("long").alias("purchases"))
         )
-        base = _base_version(batch.sparkSession, output, batch_id)
+        base = _latest(batch.sparkSession, output, before=batch_id)
         totals = increments
         if base is not None:
             totals = batch.sparkSession.read.parquet(f"{output}/v={base:012d}").unionByName(increments)
         totals = totals.groupBy("country", "payment_method").agg(F.sum("purchases").cast("long").alias("purchases"))
-        _publish(totals, output, batch_id, base)
+        _publish(totals, output, batch_id)
 
     writer = clean.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

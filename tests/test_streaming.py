@@ -92,15 +92,33 @@ def test_incremental_refresh_equals_rebuild_and_is_idempotent(spark, odd_dir, tm
 def test_replayed_batch_builds_on_the_same_base(spark, tmp_path):
     out = str(tmp_path / "versions")
     table = spark.createDataFrame([("Ghana", "Cash", 1)], "country string, payment_method string, purchases long")
-    assert jobs._base_version(spark, out, 0) is None
-    jobs._publish(table, out, 0, None)
-    assert jobs._base_version(spark, out, 1) == 0
-    jobs._publish(table, out, 1, 0)
-    assert jobs._base_version(spark, out, 1) == 0
-    assert jobs._base_version(spark, out, 2) == 1
+    assert jobs._latest(spark, out, before=0) is None
+    jobs._publish(table, out, 0)
+    assert jobs._latest(spark, out, before=1) == 0
+    jobs._publish(table, out, 1)
+    assert jobs._latest(spark, out, before=1) == 0
+    assert jobs._latest(spark, out, before=2) == 1
     assert jobs.published(spark, out).count() == 1
 
 
+def test_payment_mix_survives_a_lost_record(spark, odd_dir, tmp_path):
+    """A batch that stopped while its record was rewritten is replayed from the version before it."""
+    p = _stage(tables.purchases(spark, odd_dir), str(tmp_path / "p"), 3)
+    landing, out, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    shoppers = tables.shoppers(spark, odd_dir)
+    for part in range(2):
+        _arrive(spark, p, landing, [part])
+        jobs.start_payment_mix(spark, landing, shoppers, out, ck)
+    # the last batch is not committed, and its record is half written
+    (tmp_path / "ck" / "commits" / "1").rename(tmp_path / "lost-commit")
+    (tmp_path / "ck" / "commits" / ".1.crc").rename(tmp_path / "lost-commit.crc")
+    for file in (tmp_path / "out" / "published" / "batch=1").glob("part-*"):
+        file.write_text("")
+    _arrive(spark, p, landing, [2])
+    jobs.start_payment_mix(spark, landing, shoppers, out, ck)
+    assert _equal(jobs.published(spark, out), exploration.payment_mix(spark, odd_dir))
+
+
 def test_small_batch_rewrites_only_its_bucket(spark, small_dir, tmp_path):
     import os
 
