@@ -12,10 +12,10 @@ from shopsignal.sources import tables
 
 #: Documented key forms: prefix and a fixed number of ASCII digits.
 KEY_PATTERNS = {
-    "customer_id": "^CUST-[0-9]{9}$",
-    "transaction_id": "^TXN-[0-9]{10}$",
-    "session_id": "^SESS-[0-9]{10}$",
-    "product_id": "^PROD-[0-9]{4}$",
+    "customer_id": r"^CUST-[0-9]{9}\z",
+    "transaction_id": r"^TXN-[0-9]{10}\z",
+    "session_id": r"^SESS-[0-9]{10}\z",
+    "product_id": r"^PROD-[0-9]{4}\z",
 }
 
 #: Key columns checked per table, in report order.
@@ -164,7 +164,7 @@ def latest_transaction_versions(spark: SparkSession, data_dir: str) -> DataFrame
     df = tables.read_table_with_position(spark, data_dir, "purchases")
     cols = schemas.PURCHASES.fieldNames()
     latest = df.groupBy("transaction_id").agg(
-        F.max_by(F.struct(*cols), F.struct("_file", "_row")).alias("row")
+        F.max_by(F.struct(*cols), F.struct(F.length("_file"), "_file", "_row")).alias("row")
     )
     return latest.select(*[F.col(f"row.{c}").alias(c) for c in cols])
 

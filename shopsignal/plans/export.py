@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,10 +11,12 @@ from shopsignal import schemas
 from shopsignal.operators.sampling import sample_exact
 from shopsignal.plans.features import EXPORT_AS_OF, features_for
 from shopsignal.plans.quality import SEED, TRANSACTION_SAMPLE, raw_purchases_with_identity
-from shopsignal.session import new_work_dir
+from shopsignal.session import materialize, new_work_dir
 from shopsignal.sources import bulk, documents, tables
 from shopsignal.sources.csv_io import CORRUPT_COLUMN, read_csv_dir, write_csv
 
+log = logging.getLogger(__name__)
+
 CUSTOMER_INDEX = "customers"
 TRANSACTION_INDEX = "transactions"
 CUSTOMER_CHUNK = 500
@@ -42,14 +46,35 @@ def transaction_documents(spark: SparkSession, data_dir: str, n: int = TRANSACTI
     return documents.latest_by_id(with_order, "_sent").select("index_name", "doc_id", "document")
 
 
-def export_customer_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Customer feature documents for a full refresh of the customer index."""
-    return customer_documents(spark, data_dir)
+def load_index(docs: DataFrame, index: str, mapping: dict, chunk: int, transport=None, output: str | None = None) -> dict:
+    """Replace an index, send it ``docs`` in chunks and log the counts, which are returned.
 
+    Without a transport the chunks are written as bulk request files under ``output`` or a fresh
+    folder of the checkpoint root. A target that does not answer is skipped.
+    """
+    if transport is None:
+        report = bulk.write_bulk_files(docs, output or new_work_dir(docs.sparkSession, "search_index"), index, mapping, chunk)
+    else:
+        report = bulk.bulk_load(docs, transport, index, mapping, chunk)
+    if report["skipped"]:
+        log.warning("%s: the target does not answer; nothing was sent", index)
+    else:
+        log.info("%s: %d documents indexed, %d failed", index, report["success"], report["failed"])
+    return report
 
-def export_transaction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents of a 50,000-row seeded sample of raw purchases, one per transaction id."""
-    return transaction_documents(spark, data_dir)
+
+def export_customer_documents(spark: SparkSession, data_dir: str, transport=None, output: str | None = None) -> DataFrame:
+    """Refresh the customer index from the feature table and return the documents."""
+    docs = materialize(customer_documents(spark, data_dir), "customer_documents")
+    load_index(docs, CUSTOMER_INDEX, documents.CUSTOMER_MAPPING, CUSTOMER_CHUNK, transport, output)
+    return docs
+
+
+def export_transaction_documents(spark: SparkSession, data_dir: str, transport=None, output: str | None = None) -> DataFrame:
+    """Refresh the transaction index from a 50,000-row seeded sample of raw purchases and return the documents."""
+    docs = materialize(transaction_documents(spark, data_dir), "transaction_documents")
+    load_index(docs, TRANSACTION_INDEX, documents.TRANSACTION_MAPPING, TRANSACTION_CHUNK, transport, output)
+    return docs
 
 
 def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None, output: str | None = None) -> DataFrame:
@@ -64,11 +89,7 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None, o
         (customer_documents(spark, data_dir), CUSTOMER_INDEX, documents.CUSTOMER_MAPPING, CUSTOMER_CHUNK),
         (transaction_documents(spark, data_dir), TRANSACTION_INDEX, documents.TRANSACTION_MAPPING, TRANSACTION_CHUNK),
     ]
-    if transport is None:
-        root = output or new_work_dir(spark, "search_index")
-        results = [bulk.write_bulk_files(docs, root, index, mapping, chunk) for docs, index, mapping, chunk in loads]
-    else:
-        results = [bulk.bulk_load(docs, transport, index, mapping, chunk) for docs, index, mapping, chunk in loads]
+    results = [load_index(*load, transport, output) for load in loads]
     return spark.createDataFrame(
         [(r["index_name"], r["chunk_size"], r["documents"], r["chunks"], r["success"], r["failed"], r["skipped"]) for r in results],
         "index_name string, chunk_size int, documents bigint, chunks bigint, success bigint, failed bigint, skipped boolean",

@@ -200,12 +200,13 @@ def write_bulk_files(docs: DataFrame, path: str, index: str, mapping: dict[str,
     counts = written.where(F.col("value").startswith('{"index"')).agg(
         F.count(F.lit(1)).alias("documents"), F.count_distinct("f").alias("chunks")
     ).first()
+    wanted = docs.count()
     return {
         "index_name": index,
         "chunk_size": chunk_size,
-        "documents": int(counts["documents"]),
+        "documents": wanted,
         "chunks": int(counts["chunks"]),
         "success": int(counts["documents"]),
-        "failed": 0,
+        "failed": wanted - int(counts["documents"]),
         "skipped": False,
     }

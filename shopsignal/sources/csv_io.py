@@ -74,14 +74,16 @@ def read_csv_dir(
     schema: T.StructType,
     *,
     mode: str = "FAILFAST",
-    multiline: bool = False,
+    multiline: bool = True,
 ) -> DataFrame:
     """Read every ``*.csv`` file in ``path`` with a declared schema.
 
     ``mode="PERMISSIVE"`` keeps malformed rows with their raw text in a
     ``_corrupt_record`` column (see :func:`split_rejected`); the default
-    ``FAILFAST`` stops on the first one. Raises :class:`NoCsvFilesError`
-    when the folder holds no CSV file.
+    ``FAILFAST`` stops on the first one. Quoted text may hold line breaks;
+    ``multiline=False`` gives that up so that one large file can be read by
+    many tasks. Raises :class:`NoCsvFilesError` when the folder holds no CSV
+    file.
     """
     if not csv_files_present(spark, path):
         raise NoCsvFilesError(f"no *.csv file in {path}")

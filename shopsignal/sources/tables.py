@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopsignal import schemas
+from shopsignal.session import materialize
+from shopsignal.sources.csv_io import csv_files_present, read_csv_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,22 +17,32 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A shop table as stored: Parquet, or else the headered CSV files of a raw export in ``<name>.csv``."""
+    schema = schemas.TABLES[name]
+    try:
+        return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    except AnalysisException as error:
+        export = f"{data_dir.rstrip('/')}/{name}.csv"
+        if "PATH_NOT_FOUND" not in str(error) or not csv_files_present(spark, export):
+            raise
+        return read_csv_dir(spark, export, schema)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one shop table with its declared schema (no inference)."""
-    schema = schemas.TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    return nan_to_null(df)
+    return nan_to_null(stored_table(spark, data_dir, name))
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
-    """Turn NaN into null in every double column, so NaN counts as missing.
+    """Turn NaN into null and -0.0 into 0.0 in every double column, so NaN counts as missing and equal values group.
 
     Spark orders NaN above every number (``NaN > 60`` is true), which would
     silently flip comparisons; exports that use NaN for "missing" are read
     as null instead.
     """
     cols = [
-        F.when(~F.isnan(F.col(f.name)), F.col(f.name)).alias(f.name)
+        F.when(~F.isnan(f.name), F.col(f.name) + F.lit(0.0).cast(f.dataType)).alias(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType))
         else F.col(f.name)
         for f in df.schema.fields
@@ -45,7 +58,9 @@ def read_table_with_position(spark: SparkSession, data_dir: str, name: str) -> D
     for "last stored row wins" rules and for seeded draws that must treat
     exact copies as separate rows.
     """
-    raw = spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
+    raw = stored_table(spark, data_dir, name)
+    if not raw.inputFiles() or not raw.inputFiles()[0].endswith(".parquet"):
+        raw = materialize(raw, name)  # rows of CSV files have no position
     return nan_to_null(
         raw.select(
             *raw.columns,

@@ -197,3 +197,41 @@ def test_bulk_files_hold_one_chunk_each(spark, small_dir, tmp_path):
     mapping = json.loads((tmp_path / "bulk" / "customers" / "mapping").glob("part-*").__next__().read_text())
     assert mapping["mappings"]["properties"]["purchase_frequency"] == {"type": "integer"}
     assert rows["transactions"]["documents"] == export.transaction_documents(spark, small_dir).count()
+
+
+class _Recorder:
+    """Stands in for a search cluster: records calls on the machine that runs the test."""
+
+    def __init__(self, root, answers=True):
+        self.root, self.answers = str(root), answers
+
+    def _note(self, line):
+        with open(f"{self.root}/calls", "a", encoding="utf-8") as calls:
+            calls.write(line + "\n")
+
+    def ping(self):
+        return self.answers
+
+    def replace_index(self, index, mapping):
+        self._note(f"replace {index} {len(mapping['mappings']['properties'])}")
+
+    def send(self, index, chunk_id, body, count):
+        self._note(f"send {index} {count}")
+        return count - 1, 1
+
+
+def test_exports_replace_and_fill_their_index(spark, small_dir, tmp_path, caplog):
+    caplog.set_level("INFO", logger="shopsignal.plans.export")
+    for job, index, chunk in (
+        (export.export_customer_documents, "customers", 500),
+        (export.export_transaction_documents, "transactions", 1000),
+    ):
+        folder = tmp_path / index
+        folder.mkdir()
+        docs = job(spark, small_dir, transport=_Recorder(folder))
+        first, *sent = (folder / "calls").read_text().splitlines()
+        sizes = [int(line.split()[-1]) for line in sent]
+        assert first.startswith(f"replace {index} ") and sum(sizes) == docs.count() > 0 and max(sizes) <= chunk
+        assert f"{index}: {sum(sizes) - len(sizes)} documents indexed, {len(sizes)} failed" in caplog.text
+    skipped = export.export_customer_documents(spark, small_dir, transport=_Recorder(tmp_path, answers=False))
+    assert skipped.count() > 0 and not (tmp_path / "calls").exists()
