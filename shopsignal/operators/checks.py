@@ -69,7 +69,7 @@ def email_matches_names(first: str = "first_name", last: str = "last_name", emai
         & (middle_len >= 1)
         & F.startswith(e, prefix)
         & F.endswith(e, suffix)
-        & middle.rlike("^[1-9][0-9]?$")
+        & middle.rlike(r"^[1-9][0-9]?\z")
     )
     return F.coalesce(ok, F.lit(False))
 

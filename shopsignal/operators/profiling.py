@@ -62,11 +62,6 @@ def row_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(count_col))
 
 
-def duplicate_count(df: DataFrame) -> Column:
-    """Aggregate over :func:`row_copies` output: surplus copies (three equal rows count 2)."""
-    return F.sum(F.col("copies") - 1)
-
-
 def value_counts(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
     """Rows per non-null value of ``col``."""
     return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
@@ -116,8 +111,7 @@ def target_correlations(df: DataFrame, target: str, cols: list[str]) -> DataFram
     """Pearson r of each column with ``target`` over pairwise-complete rows.
 
     Computed in one pass from co-moments (``regr_sxy`` and friends); r is
-    null rather than an error when either side is constant or there are
-    fewer than two pairs.
+    null rather than an error when either side is constant over those rows.
     """
     aggs = []
     for c in cols:
@@ -126,7 +120,9 @@ def target_correlations(df: DataFrame, target: str, cols: list[str]) -> DataFram
         sxy = F.regr_sxy(y, x)
         sxx = F.regr_sxx(y, x)
         syy = F.regr_syy(y, x)
-        r = F.when((F.regr_count(y, x) >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+        own, other = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
+        varied = (F.min(own) != F.max(own)) & (F.min(other) != F.max(other))
+        r = F.when(varied, sxy / F.sqrt(sxx * syy))
         aggs.append(r.alias(c))
     wide = df.agg(*aggs)
     return wide.unpivot([], cols, "feature", "correlation").select(

@@ -16,6 +16,8 @@ Bucket start + rank in bucket equals the global rank by (``u``, tie-breaker).
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,9 @@ from shopsignal.functions.expressions import uniform
 #: Buckets used to spread an exact ranking over many tasks.
 FINE_BUCKETS = 1 << 16
 
+#: Most picked rows that are broadcast to mark them in their table.
+MAX_BROADCAST_PICKS = 10_000
+
 
 def _bucket_offsets(df: DataFrame, by: list[str], draw: str, buckets: int) -> DataFrame:
     """Per (group, bucket): row count and the number of group rows in earlier buckets."""
@@ -108,8 +113,10 @@ def stratified_quotas(class_counts: dict, test_fraction: float) -> dict:
 def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float = 0.2, seed: int = 42, salt: str = "split") -> DataFrame:
     """Add ``split`` = 'train' or 'test' with exact per-class test quotas.
 
-    Only the per-class counts reach the driver. Within each class, rows are
-    ranked by a seeded draw on ``key`` and the first quota rows are 'test'.
+    Within each class, the first quota rows by a seeded draw on ``key`` (unique)
+    are 'test'. Only the bucket of draws in which a class reaches its quota is
+    ranked, to find the row where 'train' begins; per class, its counts and
+    that row reach the driver.
     """
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     quotas = stratified_quotas(counts, test_fraction)
@@ -117,21 +124,31 @@ def stratified_split(df: DataFrame, label: str, key: str, test_fraction: float =
     for c, q in quotas.items():
         quota_col = F.when(F.col(label).eqNullSafe(F.lit(c)), F.lit(q)).otherwise(quota_col)
     with_draw = df.withColumn("_u", uniform(seed, salt, F.col(key)))
-    ranked = rank_by_draw(with_draw, "_u", [key], by=[label], max_rank=quota_col, buckets=buckets_for(len(quotas)))
-    return ranked.withColumn(
-        "split", F.when(F.col("_rank").isNotNull() & (F.col("_rank") < quota_col), "test").otherwise("train")
-    ).drop("_rank", "_u")
+    buckets = buckets_for(len(quotas))
+    offsets = _bucket_offsets(with_draw, [label], "_u", buckets)
+    reached = offsets.where((F.col("_start") <= quota_col) & (F.col("_start") + F.col("_in_bucket") > quota_col))
+    rows = with_draw.select(label, key, "_u", F.floor(F.col("_u") * buckets).cast("int").alias("_bucket"))
+    order = Window.partitionBy(label, "_bucket").orderBy("_u", key)
+    ranked = rows.join(F.broadcast(reached), [label, "_bucket"]).withColumn("_rank", F.col("_start") + F.row_number().over(order) - 1)
+    is_test = F.lit(True)  # a class without a first training row is all test
+    for first in ranked.where(F.col("_rank") == quota_col).select(label, key, "_u").collect():
+        before = (F.col("_u") < first["_u"]) | ((F.col("_u") == first["_u"]) & (F.col(key) < F.lit(first[key])))
+        is_test = F.when(F.col(label) == first[label], before).otherwise(is_test)
+    return with_draw.withColumn("split", F.when(is_test, "test").otherwise("train")).drop("_u")
 
 
 def flag_first_n(df: DataFrame, n: int, identity: list[str], seed: int = 42, salt: str = "flag") -> DataFrame:
     """Add ``_pick`` (0-based draw order, or null) to exactly ``min(n, rows)`` rows.
 
     Rows are ordered by a seeded draw on ``identity``; picks are the first
-    ``n``. The choice is the same at any partitioning.
+    ``n``. The choice is the same at any partitioning. ``df`` is read twice:
+    once to draw the picks, once to mark them by a join that broadcasts them
+    up to MAX_BROADCAST_PICKS.
     """
-    with_draw = df.withColumn("_u", uniform(seed, salt, *identity))
-    ranked = rank_by_draw(with_draw, "_u", identity, max_rank=F.lit(n))
-    return ranked.withColumn("_pick", F.when(F.col("_rank") < n, F.col("_rank"))).drop("_rank", "_u")
+    keys = [F.col(name).alias(f"_key{at}") for at, name in enumerate(identity)]
+    picks = sample_exact(df, n, identity, seed, salt, order_col="_pick").select("_pick", *keys)
+    same = reduce(and_, [df[name].eqNullSafe(picks[f"_key{at}"]) for at, name in enumerate(identity)])
+    return df.join(F.broadcast(picks) if n <= MAX_BROADCAST_PICKS else picks, same, "left").select(*df.columns, "_pick")
 
 
 def resample_by_class(

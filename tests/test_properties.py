@@ -55,7 +55,7 @@ def test_feature_table_reuse_follows_input_changes(spark, small_dir, tmp_path):
     folder = tmp_path / "tables"
     folder.mkdir()
     for name in ("shoppers", "purchases", "browse_sessions"):
-        shutil.copy(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
+        shutil.copyfile(f"{small_dir}/{name}.parquet", folder / f"{name}.parquet")
     first = features_for(spark, str(folder))
     assert features_for(spark, str(folder)) is first
     spent = first.agg(F.sum("purchase_frequency")).first()[0]
