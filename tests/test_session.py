@@ -19,6 +19,7 @@ class _Conf:
 
 
 class _Context:
+    master = "local[2]"
     def __init__(self):
         self.applicationId = "app-test-fallback"
         self.dir = None
