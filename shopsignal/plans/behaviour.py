@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.operators.cleaning import clean_purchases
 from shopsignal.plans.features import EXPORT_AS_OF
+from shopsignal.session import materialize
 from shopsignal.sources import tables
 
 #: Days without a purchase after which a message is due.
@@ -151,6 +152,34 @@ def reengagement_trigger_log(spark: SparkSession, data_dir: str, as_of: str = EX
     return due.select("customer_id", "last_purchase", "mark", "due_date", "next_purchase", came_back.alias("came_back"))
 
 
+def product_recommendations(spark: SparkSession, data_dir: str, most: int = 3) -> DataFrame:
+    """Up to ``most`` catalog products per shopper that buyers of the shopper's products also bought.
+
+    Two products are similar by their buyers in common over the root of the product of their numbers of
+    buyers. A product's score is its similarity to all that the shopper bought. What a shopper can add
+    to any step is bounded by the catalog: repeated purchases collapse before the first join.
+    """
+    bought = tables.purchases(spark, data_dir).where("quantity > 0").groupBy("customer_id", "product_id").agg(F.lit(1).alias("one")).drop("one")
+    bought = materialize(bought.where("customer_id is not null and product_id is not null"), "bought")
+    buyers = bought.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    baskets = bought.groupBy("customer_id").agg(F.collect_list("product_id").alias("products"))
+    pairs = baskets.select(F.explode("products").alias("product_id"), "products").select("product_id", F.explode("products").alias("other"))
+    both = pairs.where("product_id <> other").groupBy("product_id", "other").agg(F.count("*").alias("both"))
+    root = F.sqrt(F.col("buyers").cast("double") * F.col("other_buyers"))
+    similar = (
+        both.join(buyers, "product_id")
+        .join(buyers.select(F.col("product_id").alias("other"), F.col("buyers").alias("other_buyers")), "other")
+        .select("product_id", "other", (F.col("both") / root).alias("similarity"))
+    )
+    catalog = tables.product_catalog(spark, data_dir).select(F.col("product_id").alias("other")).distinct()
+    similar = materialize(similar.join(catalog, "other", "left_semi"), "similar-products")
+    known = bought.join(tables.shoppers(spark, data_dir).select("customer_id"), "customer_id", "left_semi")
+    scored = known.join(similar, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("similarity").alias("score"))
+    order = Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), "product_id")
+    ranked = scored.join(bought, ["customer_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
+
+
 # ---------------------------------------------------------------------------
 # Equivalent SQL (DuckDB dialect) over views named after the tables.
 
@@ -224,3 +253,20 @@ FROM s, (VALUES (21), (45)) AS m(mark)
 WHERE last_purchase + to_days(mark) <= TIMESTAMP '2026-06-01'
   AND (next_purchase IS NULL OR next_purchase > last_purchase + to_days(mark))
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = f"""
+WITH {_CLEAN}, b AS (SELECT DISTINCT customer_id, product_id FROM clean),
+n AS (SELECT product_id, count(*) AS n FROM b GROUP BY product_id),
+s AS (
+    SELECT x.product_id AS a, y.product_id AS c, count(*) / sqrt(any_value(nx.n)::DOUBLE * any_value(ny.n)) AS similarity
+    FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id
+    JOIN n nx ON nx.product_id = x.product_id JOIN n ny ON ny.product_id = y.product_id GROUP BY ALL
+), r AS (
+    SELECT customer_id, c AS product_id, sum(similarity) AS score FROM b JOIN s ON s.a = b.product_id
+    WHERE customer_id IN (SELECT customer_id FROM shoppers) AND c IN (SELECT product_id FROM product_catalog)
+      AND NOT EXISTS (SELECT 1 FROM b o WHERE o.customer_id = b.customer_id AND o.product_id = s.c)
+    GROUP BY ALL
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY round(score, 9) DESC, product_id)::INTEGER AS rank, product_id, score
+FROM r QUALIFY rank <= 3
+"""

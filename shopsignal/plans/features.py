@@ -13,6 +13,7 @@ shuffled for them.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,11 @@ from shopsignal.functions.expressions import (
 )
 from shopsignal.operators.cleaning import clean_purchases
 from shopsignal.operators.rollups import purchase_features, session_features
+from shopsignal.session import materialize, new_work_dir
 from shopsignal.sources import tables
+from shopsignal.sources.csv_io import CORRUPT_COLUMN, read_csv_dir, split_rejected, write_csv
+
+log = logging.getLogger(__name__)
 
 #: Reporting date of the shop export: activity runs up to this day.
 EXPORT_AS_OF = "2026-06-01"
@@ -182,8 +187,6 @@ def features_for(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF,
         return build_customer_features(*read_inputs(spark, data_dir), as_of, **options)
     key = (spark.sparkContext.applicationId, str(as_of), tuple(sorted(options.items())), fingerprint)
     if key not in _FEATURE_TABLES:
-        from shopsignal.session import materialize
-
         built = build_customer_features(*read_inputs(spark, data_dir), as_of, **options)
         _FEATURE_TABLES[key] = materialize(built, "feature_table")
     return _FEATURE_TABLES[key]
@@ -206,15 +209,33 @@ def customer_features(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS
     root by default) and returned as read back from that folder, so
     downstream steps start from the written table instead of recomputing it.
     """
-    from shopsignal.session import new_work_dir
-    from shopsignal.sources.csv_io import read_csv_dir, write_csv
-
     features = features_for(spark, data_dir, as_of)
     path = output or new_work_dir(spark, "customer_features") + "/features"
     write_csv(features, path)
     return read_csv_dir(spark, path, schemas.CUSTOMER_FEATURES)
 
 
+def features_from_exports(spark: SparkSession, exports: str, as_of: str = EXPORT_AS_OF, output: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Build, write and return the feature table from raw CSV exports in the folders ``<table>.csv`` of ``exports``.
+
+    Records that do not fit their table's columns or types take no part. Each is written to
+    ``quarantine`` as it stands in its file, with the file's path; the accepted and quarantined records
+    of every table are logged. A missing folder, or one without CSV files, is an error. ``output`` and
+    ``quarantine`` default to fresh work folders; earlier output is replaced.
+    """
+    work = new_work_dir(spark, "features_from_exports")
+    accepted = []
+    for name in ("shoppers", "purchases", "browse_sessions"):
+        read = read_csv_dir(spark, f"{exports.rstrip('/')}/{name}.csv", schemas.TABLES[name], mode="PERMISSIVE", file_column="file")
+        good, bad = split_rejected(materialize(read, name))
+        bad.select("file", F.col(CORRUPT_COLUMN).alias("record")).write.mode("overwrite").parquet(f"{quarantine or work + '/quarantine'}/{name}")
+        log.info("%s: %d records accepted, %d quarantined", name, good.count(), bad.count())
+        accepted.append(tables.nan_to_null(good.drop("file")))
+    path = output or work + "/features"
+    write_csv(build_customer_features(*accepted, as_of), path)
+    return read_csv_dir(spark, path, schemas.CUSTOMER_FEATURES)
+
+
 def customer_features_legacy(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF, output: str | None = None) -> DataFrame:
     """The alternative feature job, written as Parquet and returned as read back.
 
@@ -222,8 +243,6 @@ def customer_features_legacy(spark: SparkSession, data_dir: str, as_of: str = EX
     calendar-day recency, null recency for non-buyers and a kept
     ``bounced_sessions`` count. Earlier output is replaced.
     """
-    from shopsignal.session import new_work_dir
-
     features = features_for(
         spark, data_dir, as_of, rounding="half_up", day_count="calendar", never_purchased=None, keep_bounced=True
     )

@@ -75,6 +75,7 @@ def read_csv_dir(
     *,
     mode: str = "FAILFAST",
     multiline: bool = True,
+    file_column: str | None = None,
 ) -> DataFrame:
     """Read every ``*.csv`` file in ``path`` with a declared schema.
 
@@ -82,8 +83,8 @@ def read_csv_dir(
     ``_corrupt_record`` column (see :func:`split_rejected`); the default
     ``FAILFAST`` stops on the first one. Quoted text may hold line breaks;
     ``multiline=False`` gives that up so that one large file can be read by
-    many tasks. Raises :class:`NoCsvFilesError` when the folder holds no CSV
-    file.
+    many tasks. ``file_column`` adds the path of each row's file under that name.
+    Raises :class:`NoCsvFilesError` when the folder holds no CSV file.
     """
     if not csv_files_present(spark, path):
         raise NoCsvFilesError(f"no *.csv file in {path}")
@@ -101,7 +102,8 @@ def read_csv_dir(
             if isinstance(f.dataType, T.StringType) and f.name != CORRUPT_COLUMN
             else F.col(f.name)
             for f in read_schema.fields
-        ]
+        ],
+        *([F.col("_metadata.file_path").alias(file_column)] if file_column else []),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from shopsignal.ml import metrics
-from shopsignal.ml.models import balanced_weights, ratio_weights
+from shopsignal.ml.models import balanced_weights, class_probability, fit_classifier, ratio_weights
 from shopsignal.ml.preprocessing import DummyEncoder, MedianImputer, MissingCategory, Standardizer
 from shopsignal.operators.profiling import target_correlations
 from shopsignal.operators.statistics import exact_medians
@@ -168,10 +168,10 @@ def test_missed_bracket_is_widened_not_abandoned(spark, monkeypatch):
     assert statistics.exact_medians(df, ["x"], max_bracket_rows=1000)["x"] == float(np.median(values))
 
 
-def test_too_many_levels_is_an_error(spark):
-    from shopsignal.ml.preprocessing import distinct_levels
-
-    df = spark.range(50).select(F.col("id").cast("string").alias("c"))
-    assert len(distinct_levels(df, ["c"])["c"]) == 50
-    with pytest.raises(ValueError):
-        distinct_levels(df, ["c"], max_levels=10)
+def test_twenty_thousand_levels_train(spark):
+    rows = spark.range(40_000).select(F.format_string("k%05d", F.col("id") % 20_000).alias("c"), (F.col("id") % 3).cast("double").alias("x"))
+    rows = rows.withColumn("label", (F.col("c") < "k10000").cast("int"))
+    model = fit_classifier(rows, "logistic", {0: 1.0, 1: 1.0}, label="label", numeric=["x"], categorical=["c"])
+    assert model.stages[-1].numFeatures == 20_000
+    scored = class_probability(model, rows.where("c > 'k00000'"), ["label"], "p")
+    assert scored.where("(p > 0.5) != (label = 1)").count() == 0
