@@ -113,8 +113,8 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, text_column: str
 
     Every n-gram of the whole text is looked up once for all languages. A language's count, less the
     false positives expected of its filter, over the number of n-grams is its score (0 to 1); the
-    highest wins, the first in alphabetical order on a tie. A text that is null or has no letter, or
-    that no language scores on, gets ``und`` and score 0.
+    highest wins, the first in alphabetical order on a tie, even at score 0, which tells that no
+    language's n-grams were found. A text that is null or has no letter gets ``und`` and score 0.
     """
     columns = [name for name in docs.columns if name not in ("lang_pred", "score")]
     shared = docs.sparkSession.sparkContext.broadcast(filters)
@@ -135,7 +135,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, text_column: str
                     held = np.add.reduceat(masks >> masks.dtype.type(row) & masks.dtype.type(1), starts, dtype=np.int64)
                     share[row] = np.clip((held / totals - rate) / (1 - rate), 0, 1)
                 lettered = [any(map(str.isalpha, text)) for text in texts[at:end]]
-                choice = np.where(lettered & (share.max(axis=0) > 0), share.argmax(axis=0), len(wrong))
+                choice = np.where(lettered, share.argmax(axis=0), len(wrong))
                 best.extend(names[choice])
                 scores.append(share[choice, np.arange(end - at)])
             yield pa.RecordBatch.from_arrays(

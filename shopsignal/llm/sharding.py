@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +41,39 @@ def split_buckets(cells: Sizes, bits: int, limit: int) -> list[tuple[str, int, b
     return found
 
 
+def split_groups(cells: DataFrame, bits: int, limit: int) -> DataFrame:
+    """Split the ``cells`` of every (``shard``, ``top``) in a task: ``name`` of each one's bucket, and if it is still ``open``."""
+
+    def split(table: pa.Table) -> pa.Table:
+        sizes = {cell: (size, count) for cell, size, count in zip(*(table.column(name).to_pylist() for name in ("cell", "size", "count")), strict=True)}
+        names, found, still_open = zip(*split_buckets(sizes, bits, limit), strict=True)
+        first = table.slice(0, 1)
+        rows = {name: first.column(name).to_pylist() * len(found) for name in ("shard", "top")}
+        return pa.table({**rows, "cell": found, "name": names, "open": still_open})
+
+    return cells.groupBy("shard", "top").applyInArrow(split, "shard string, top long, cell long, name string, open boolean")
+
+
+def build_directory(cells: DataFrame, bits: int, limit: int) -> DataFrame:
+    """Bucket (``name``) of every ``cell`` of every shard, and whether it is still ``open``, as too large at all ``bits``.
+
+    ``cells`` has ``shard``, ``cell``, ``size`` and ``count``. The upper half of the bits is split first,
+    then the lower half within each upper prefix that is still too large, so no task holds more than
+    about the root of all cells.
+    """
+    low = bits - bits // 2
+    cells = cells.withColumn("top", F.shiftright("cell", low))
+    upper = cells.groupBy("shard", F.lit(0).cast("long").alias("top"), F.col("top").alias("cell")).agg(F.sum("size").alias("size"), F.sum("count").alias("count"))
+    upper = split_groups(upper, bits - low, limit).select("shard", F.col("cell").alias("top"), F.col("name").alias("prefix"), "open")
+    upper = materialize(upper, "shard-directory")
+    placed = cells.join(upper, ["shard", "top"])
+    inner = F.col("cell").bitwiseAND(F.lit((1 << low) - 1))
+    lower = split_groups(placed.where("open").withColumn("cell", inner), low, limit).join(upper.drop("open"), ["shard", "top"])
+    return placed.where("not open").select("shard", "cell", F.col("prefix").alias("name"), "open").union(
+        lower.select("shard", F.shiftleft("top", low).bitwiseOR(F.col("cell")), F.concat("prefix", "name"), "open")
+    )
+
+
 def assign_shards(docs: DataFrame, size: Column, limit: int, key: str = "doc_id") -> DataFrame:
     """Add ``shard`` and ``n_bytes`` to every row; columns of these names are replaced.
 
@@ -51,8 +85,8 @@ def assign_shards(docs: DataFrame, size: Column, limit: int, key: str = "doc_id"
     on by hashes of row numbers, whose bits follow after a dot. For this, ``docs`` must give its
     rows in the same order each time it is read, as a stored table does.
 
-    The directory has at most 2 ** SPARE_BITS cells for each shard that the data fill; it is joined to
-    the rows, which are not shuffled while it is small.
+    The directory has about 2 ** SPARE_BITS cells for each shard that the data fill. It is a table,
+    built by tasks and joined to the rows, which are not shuffled while it is small.
     """
     own = [name for name in docs.columns if name not in ("shard", "n_bytes")]
     rows = docs.select(
@@ -65,19 +99,13 @@ def assign_shards(docs: DataFrame, size: Column, limit: int, key: str = "doc_id"
         bits = max(1, math.ceil(math.log2(max(1, largest / limit)))) + SPARE_BITS
         cell = F.when(F.col("_open"), F.shiftrightunsigned("_hash", 64 - bits))
         rows = rows.withColumn("_cell", cell)
-        counted = rows.where("_open").groupBy("shard", "_cell").agg(F.sum("n_bytes"), F.count("*")).collect()
-        buckets: dict[str, Sizes] = {}
-        for shard, at, total, count in counted:
-            buckets.setdefault(shard, {})[at] = (total, count)
-        directory = [
-            (shard, at, f"{shard}{'.' * (level > 0)}{name}", still_open)
-            for shard, cells in buckets.items()
-            for name, at, still_open in split_buckets(cells, bits, limit)
-        ]
-        table = docs.sparkSession.createDataFrame(directory, "shard string, _cell long, _new string, _still boolean")
-        rows = rows.join(materialize(table, "shard-directory"), ["shard", "_cell"], "left")
+        cells = rows.where("_open").groupBy("shard", F.col("_cell").alias("cell")).agg(F.sum("n_bytes").alias("size"), F.count("*").alias("count"))
+        found = build_directory(materialize(cells, "shard-cells"), bits, limit)
+        name = F.concat("shard", F.lit("." * (level > 0)), "name")
+        directory = materialize(found.select("shard", F.col("cell").alias("_cell"), name.alias("_new"), F.col("open").alias("_still")), "shard-directory")
+        rows = rows.join(directory, ["shard", "_cell"], "left")
         rows = rows.withColumns({"shard": F.coalesce("_new", "shard"), "_open": F.coalesce("_still", F.lit(False))}).drop("_new", "_still", "_cell")
-        if not any(still_open for *_, still_open in directory):
+        if directory.where("_still").isEmpty():
             return rows.select(*own, "shard", "n_bytes")
         level += 1
         rows = rows.withColumn("_hash", F.xxhash64("_row", F.lit(level)))

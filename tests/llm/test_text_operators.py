@@ -210,10 +210,11 @@ def test_languages_of_held_out_texts(spark):
     learned = spark.createDataFrame([*rows[:100], (900, None, "tarro"), (901, "bb", None)], "doc_id long, lang string, text string")
     filters = language.fit_language_filters(learned)
     assert filters.languages == ("aa", "bb")
-    odd = [(500, "x", None), (501, "x", ""), (502, "x", "12 34 !!"), (503, "x", "tarro1")]
+    odd = [(500, "x", None), (501, "x", ""), (502, "x", "12 34 !!"), (503, "x", "tarro1"), (504, "x", "ЖЖЖ")]
     found = language.predict_language(spark.createDataFrame([*rows[100:], *odd], "doc_id long, lang_pred string, text string"), filters).collect()
     predicted = {row["doc_id"]: row["lang_pred"] for row in found}
-    assert [predicted[at] for at, *_ in odd] == ["und", "und", "und", "aa"]
+    assert [predicted[at] for at, *_ in odd] == ["und", "und", "und", "aa", "aa"]
+    assert {row["score"] for row in found if row["doc_id"] in (500, 501, 502, 504)} == {0.0}
     assert all(predicted[at] == lang for at, lang, _ in rows[100:])
     assert all(0 <= row["score"] <= 1 for row in found)
 
