@@ -101,14 +101,12 @@ def main(argv: list[str] | None = None) -> int:
     if not args.job or args.job not in JOBS or not args.data or not args.output:
         parser.error("give a known job, --data and --output (see --list)")
 
-    from shopsignal.session import build_session, folder_bytes, sizing_conf
+    from shopsignal.session import build_session, sizing_conf, stored_bytes
     from shopsignal.sources.csv_io import write_csv
 
     spark = build_session(args.master) if args.master else build_session_from_cluster()
-    input_bytes = folder_bytes(args.data)
-    if input_bytes:
-        for key, value in sizing_conf(input_bytes, spark.sparkContext.defaultParallelism).items():
-            spark.conf.set(key, value)
+    for key, value in sizing_conf(stored_bytes(spark, args.data), spark.sparkContext.defaultParallelism).items():
+        spark.conf.set(key, value)
     job = JOBS[args.job]
     kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(job).parameters else {}
     result = job(spark, args.data, **kwargs)

@@ -21,21 +21,15 @@ def key_format_counts(df: DataFrame, table: str, patterns: dict[str, str]) -> Da
             F.count_if(c.isNotNull() & ~c.rlike(pattern)).alias(f"{col}__bad"),
             F.count_if(c.isNull()).alias(f"{col}__nulls"),
         ]
-    wide = df.agg(*aggs)
     rows = [
-        wide.select(
+        F.struct(
             F.lit(table).alias("table_name"),
             F.lit(col).alias("column_name"),
-            F.col(f"{col}__checked").cast("long").alias("checked"),
-            F.col(f"{col}__bad").cast("long").alias("bad"),
-            F.col(f"{col}__nulls").cast("long").alias("nulls"),
+            *[F.col(f"{col}__{name}").cast("long").alias(name) for name in ("checked", "bad", "nulls")],
         )
         for col in patterns
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def orphan_counts(facts: DataFrame, ref_col: str, keys: DataFrame, key_col: str, table: str) -> DataFrame:

@@ -128,12 +128,14 @@ def interaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def conflicting_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction ids stored in two or more rows that are not fully equal.
 
-    Rows are first collapsed to distinct rows with copy counts (skew-safe
-    whole-row grouping), then grouped by id; a column differs when its
-    minimum and maximum differ or it mixes null and non-null values.
+    Only rows of ids stored more than once are compared. They are collapsed
+    to distinct rows with copy counts (skew-safe whole-row grouping), then
+    grouped by id; a column differs when its minimum and maximum differ or it
+    mixes null and non-null values.
     """
     df = tables.purchases(spark, data_dir)
-    distinct = profiling.row_copies(df)
+    repeated = df.groupBy(F.col("transaction_id").alias("_id")).count().where("count > 1").select("_id")
+    distinct = profiling.row_copies(df.join(repeated, F.col("transaction_id").eqNullSafe(F.col("_id")), "left_semi"))
     names = sorted(df.columns)
     aggs = [F.sum("copies").alias("stored_rows"), F.count(F.lit(1)).alias("versions")]
     for c in names:

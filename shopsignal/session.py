@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job assumes: AQE on, zone-less time pinned to UTC, no web UI.
 DEFAULT_CONF = {
@@ -43,14 +44,10 @@ def sizing_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
     }
 
 
-def folder_bytes(path: str) -> int:
-    """Total size of the files under a local folder (0 when it is not local)."""
-    root = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in root or not os.path.exists(root):
-        return 0
-    if os.path.isfile(root):
-        return os.path.getsize(root)
-    return sum(os.path.getsize(os.path.join(d, f)) for d, _, fs in os.walk(root) for f in fs)
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Total size of the files under a folder on any storage that Spark can list; their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.sum("length")).first()[0] or 0
 
 
 def build_session(master: str = "local[*]", app_name: str = "shopsignal", **conf: str) -> SparkSession:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.operators import joins
 from shopsignal.operators.joins import enrich, hot_keys
 
 
-def test_hot_keys_are_found_and_join_is_unchanged(spark):
+@pytest.mark.parametrize("most_broadcast", [joins.MAX_HOT_DIMENSION_ROWS, 0])
+def test_hot_keys_are_found_and_join_is_unchanged(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(joins, "MAX_HOT_DIMENSION_ROWS", most_broadcast)
     # Made-up facts: key "k0" holds a third of the rows, one fact key is unknown, some keys are null.
     facts = spark.range(3000).select(
         F.when(F.col("id") % 3 == 0, F.lit("k0"))

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shopsignal.plans import exploration, features
+from shopsignal.plans import audit, exploration, features
 
 
 def _plan(df) -> str:
@@ -47,3 +47,12 @@ def test_payment_mix_aggregates_before_the_join(spark, small_dir, no_broadcast):
 def test_hot_customer_goes_through_a_broadcast(spark, small_dir):
     plan = _plan(exploration.transactions_with_country(spark, small_dir))
     assert "BroadcastHashJoin" in plan and "Union" in plan
+
+
+def test_key_check_scans_each_table_once(spark, small_dir):
+    assert _plan(audit.key_format_check(spark, small_dir)).count("FileScan parquet") == len(audit.KEY_COLUMNS)
+
+
+def test_only_repeated_ids_are_compared_column_by_column(spark, small_dir, no_broadcast):
+    plan = _plan(audit.conflicting_transaction_ids(spark, small_dir))
+    assert plan.index("SortAggregate") < plan.index("SortMergeJoin") and "SortAggregate" not in plan[plan.index("SortMergeJoin") :]
