@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopsignal.functions.expressions import uniform
+from shopsignal.session import materialize
 
 #: Buckets used to spread an exact ranking over many tasks.
 FINE_BUCKETS = 1 << 16
@@ -30,6 +31,9 @@ FINE_BUCKETS = 1 << 16
 #: Most picked rows that are broadcast to mark them in their table.
 MAX_BROADCAST_PICKS = 10_000
 
+#: Draws with replacement that one task handles.
+DRAWS_PER_TASK = 1_000_000
+
 
 def _bucket_offsets(df: DataFrame, by: list[str], draw: str, buckets: int) -> DataFrame:
     """Per (group, bucket): row count and the number of group rows in earlier buckets."""
@@ -151,56 +155,59 @@ def flag_first_n(df: DataFrame, n: int, identity: list[str], seed: int = 42, sal
     return df.join(F.broadcast(picks) if n <= MAX_BROADCAST_PICKS else picks, same, "left").select(*df.columns, "_pick")
 
 
-def resample_by_class(
-    df: DataFrame,
-    n: int,
-    key: str,
-    weight: Column,
-    seed: int = 42,
-    salt: str = "resample",
-    max_classes: int = 10_000,
-) -> DataFrame:
+def alias_table(weights: list[float]) -> list[tuple[float, int]]:
+    """For every item a share and another item, so that two draws pick any item in proportion to its weight.
+
+    The first draw picks an item evenly; the second keeps it if it falls below the share, else takes the other.
+    """
+    scale = len(weights) / sum(weights)
+    left = [weight * scale for weight in weights]
+    table = [(1.0, at) for at in range(len(weights))]
+    small = [at for at, share in enumerate(left) if share < 1]
+    large = [at for at, share in enumerate(left) if share >= 1]
+    while small and large:
+        low, high = small.pop(), large[-1]
+        table[low] = (left[low], high)
+        left[high] -= 1 - left[low]
+        if left[high] < 1:
+            small.append(large.pop())
+    return table
+
+
+def resample_by_weight(df: DataFrame, n: int, key: str, weight: Column, seed: int = 42, salt: str = "resample") -> DataFrame:
     """Exactly ``n`` draws with replacement, row r picked with probability w_r / sum(w).
 
-    Weights come from a column with few distinct values (such as a weight per
-    membership tier). Each draw first picks a weight class in proportion to
-    its total weight, then a uniform row within the class by an exact index.
-    Rows get dense indexes per class from a seeded ranking, so the join of
-    draws to rows is an equi-join on (class, index) with no hot key. Rows of
-    weight 0 or null never appear. Output: ``draw`` (0..n-1) and ``key``.
+    Rows fall into up to FINE_BUCKETS buckets by a hash of ``key``. Each draw picks a bucket in proportion to
+    its total weight and then a point of that total; the row whose share covers the point is drawn. Only
+    the bucket totals reach the driver. Buckets with many draws, such as that of a row with a third of all
+    weight, are dealt to several tasks. Rows of weight 0 or null never appear. Output: ``draw``
+    (0..n-1) and ``key``.
     """
     spark = df.sparkSession
-    weighted = df.select(F.col(key), weight.cast("double").alias("_w")).where(F.col("_w") > 0)
-    classes = weighted.groupBy("_w").agg(F.count(F.lit(1)).alias("_n")).orderBy("_w").limit(max_classes + 1).collect()
-    if len(classes) > max_classes:
-        raise ValueError(f"weights take more than {max_classes} distinct values")
-    if not classes or n <= 0:
-        return spark.createDataFrame([], f"draw bigint, {key} string")
-    totals = [(float(r["_w"]), int(r["_n"])) for r in classes]
-    grand = sum(w * k for w, k in totals)
-
-    indexed = rank_by_draw(
-        weighted.withColumn("_u", uniform(seed, salt + ":index", F.col(key))), "_u", [key], by=["_w"], buckets=buckets_for(len(totals))
-    )
-    indexed = indexed.select(F.col("_w").alias("_class"), F.col("_rank").alias("_index"), F.col(key))
-
-    parts = max(1, math.ceil(n / 1_000_000))
-    draws = spark.range(0, n, 1, parts).withColumnRenamed("id", "draw")
-    u_class = uniform(seed, salt + ":class", F.col("draw"))
-    u_row = uniform(seed, salt + ":row", F.col("draw"))
-    cls = F.lit(totals[-1][0])
-    size = F.lit(totals[-1][1])
-    acc = 0.0
-    bounds = []
-    for w, k in totals[:-1]:
-        acc += w * k
-        bounds.append((acc / grand, w, k))
-    for bound, w, k in reversed(bounds):
-        cls = F.when(u_class < F.lit(bound), F.lit(w)).otherwise(cls)
-        size = F.when(u_class < F.lit(bound), F.lit(k)).otherwise(size)
-    draws = draws.select(
-        "draw",
-        cls.alias("_class"),
-        F.floor(u_row * size).cast("long").alias("_index"),
+    weighted = df.select(F.col(key), weight.cast("double").alias("_w"), uniform(seed, salt + ":index", F.col(key)).alias("_u")).where(F.col("_w") > 0)
+    order = Window.partitionBy("_bucket").orderBy("_u", key, "_w").rowsBetween(Window.unboundedPreceding, 0)
+    rows = weighted.withColumn("_bucket", F.floor(F.col("_u") * FINE_BUCKETS).cast("int")).withColumn("_end", F.sum("_w").over(order))
+    rows = materialize(rows.select(key, "_bucket", (F.col("_end") - F.col("_w")).alias("_at"), "_end"), "resample")
+    totals = sorted((r["_bucket"], r["total"]) for r in rows.groupBy("_bucket").agg(F.max("_end").alias("total")).collect())
+    if not totals or n <= 0:
+        return rows.limit(0).select(F.lit(0).cast("long").alias("draw"), key)
+    every = sum(total for _, total in totals)
+    buckets = [(bucket, total, math.ceil(n * total / every / DRAWS_PER_TASK)) for bucket, total in totals]
+    choices = [(at, share, *buckets[at], *buckets[other]) for at, (share, other) in enumerate(alias_table([total for _, total in totals]))]
+    names = ("_bucket", "_total", "_tasks")
+    schema = "_slot int, _share double, " + ", ".join(f"{name}{side} {kind}" for side in "ab" for name, kind in zip(names, ("int", "double", "int")))
+    table = F.broadcast(spark.createDataFrame(choices, schema))
+
+    draws = spark.range(0, n, 1, max(1, math.ceil(n / DRAWS_PER_TASK))).withColumnRenamed("id", "draw")
+    draws = draws.withColumn("_slot", F.floor(uniform(seed, salt + ":bucket", "draw") * len(choices)).cast("int")).join(table, "_slot")
+    own = uniform(seed, salt + ":share", "draw") < F.col("_share")
+    draws = draws.select("draw", *[F.when(own, F.col(f"{name}a")).otherwise(F.col(f"{name}b")).alias(name) for name in names])
+    points = draws.select(
+        "_bucket", F.pmod("draw", "_tasks").cast("int").alias("_task"), (uniform(seed, salt + ":row", "draw") * F.col("_total")).alias("_at"), "draw", F.lit(None).alias("_row")
     )
-    return draws.join(indexed, ["_class", "_index"]).select("draw", key)
+    tasks = F.broadcast(spark.createDataFrame([(bucket, count) for bucket, _, count in buckets], "_bucket int, _tasks int"))
+    copies = rows.join(tasks, "_bucket").withColumn("_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1)))
+    starts = copies.select("_bucket", "_task", "_at", F.lit(None).cast("long").alias("draw"), F.struct(key).alias("_row"))
+    before = Window.partitionBy("_bucket", "_task").orderBy("_at", F.col("draw").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    found = starts.union(points).withColumn("_row", F.last("_row", ignorenulls=True).over(before))
+    return found.where("draw is not null").select("draw", F.col(f"_row.{key}").alias(key))

@@ -10,7 +10,7 @@ from shopsignal.functions.expressions import as_of_timestamp, line_total, map_va
 from shopsignal.operators import faults
 from shopsignal.operators.cleaning import clean_purchases
 from shopsignal.operators.profiling import row_copies
-from shopsignal.operators.sampling import resample_by_class, sample_exact
+from shopsignal.operators.sampling import resample_by_weight, sample_exact
 from shopsignal.plans.features import EXPORT_AS_OF
 from shopsignal.session import materialize
 from shopsignal.sources import tables
@@ -43,14 +43,14 @@ def weighted_resample(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
     """One stand-in buyer per purchase row, drawn with replacement by tier weight."""
     n = tables.purchases(spark, data_dir).count()
     shoppers = tables.shoppers(spark, data_dir)
-    return resample_by_class(shoppers, n, "customer_id", map_values("membership_tier", TIER_WEIGHTS), seed, "buyers")
+    return resample_by_weight(shoppers, n, "customer_id", map_values("membership_tier", TIER_WEIGHTS), seed, "buyers")
 
 
 def uniform_bootstrap(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """One stand-in visitor per session row, drawn uniformly with replacement."""
     n = tables.browse_sessions(spark, data_dir).count()
     shoppers = tables.shoppers(spark, data_dir)
-    return resample_by_class(shoppers, n, "customer_id", F.lit(1.0), seed, "visitors")
+    return resample_by_weight(shoppers, n, "customer_id", F.lit(1.0), seed, "visitors")
 
 
 def inject_nulls(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
