@@ -18,6 +18,9 @@ CYCLES, MOST_CHECKS = 8, 12
 #: Deviation from a target share at which fitting ends.
 TOLERANCE = 1e-4
 
+#: Change of every weight between two looks at which fitting ends though scarce cells keep a target out of reach.
+SETTLED = 1e-6
+
 Targets = Mapping[str, Mapping[str, float]]
 
 
@@ -26,7 +29,20 @@ def category(column: str, targets: Mapping[str, float]) -> Column:
     return F.when(F.col(column).isin([name for name in targets if name != REST]), F.col(column)).otherwise(F.lit(REST))
 
 
-def fit_weights(cells: DataFrame, targets: Targets) -> DataFrame:
+def add_level(rows: DataFrame, wanted: Column, most: Column) -> DataFrame:
+    """Add ``level``, the factor for ``wanted`` at which the sum of all rows is 1 though none exceeds ``most``.
+
+    The scarcest rows are full first. Were the first k rows full and no others, the rest would need a
+    certain factor; the largest of these factors is the right one.
+    """
+    everything = Window.partitionBy(F.lit(0))
+    scarcest_first = everything.orderBy(F.try_divide(most, wanted).asc_nulls_last())
+    full = F.coalesce(F.sum(most).over(scarcest_first.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    others = F.sum(wanted).over(scarcest_first.rowsBetween(0, Window.unboundedFollowing))
+    return rows.withColumn("level", F.try_divide(1 - full, others)).withColumn("level", F.max("level").over(everything))
+
+
+def fit_weights(cells: DataFrame, targets: Targets, least_share: float) -> DataFrame:
     """Rake the ``tokens`` of every cell to ``weight``, whose sums match the target share of every category.
 
     ``cells`` has one row per combination of categories, so its size is bounded by the numbers of
@@ -34,39 +50,49 @@ def fit_weights(cells: DataFrame, targets: Targets) -> DataFrame:
     category to its target, one dimension after the other. Targets of a dimension are scaled to sum to
     1 over the categories that have tokens. Without a target, REST gets what the others leave of 1, or keeps
     its own share if they leave nothing.
+
+    No weight exceeds ``most``, the share that the whole cell has in a mix of ``least_share`` of all
+    tokens. What a category lacks for its target is spread over the others of its dimension by their targets.
     """
-    total = F.sum("tokens").over(Window.partitionBy(F.lit(0)))
-    fitted = cells.where("tokens > 0").coalesce(1).withColumn("weight", F.col("tokens") / total)
+    fitted = cells.where("tokens > 0").coalesce(1).withColumn("weight", F.col("tokens") / F.sum("tokens").over(Window.partitionBy(F.lit(0))))
+    fitted = fitted.withColumn("most", F.col("weight") / least_share)
     for dimension, shares in targets.items():
         of_category = Window.partitionBy(dimension)
         left = 1 - sum(shares.values())
         shares = {REST: left, **shares} if left > TOLERANCE else shares
         target = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col(dimension)]
         fitted = fitted.withColumn(f"_{dimension}", F.coalesce(target.cast("double"), F.sum("weight").over(of_category)))
-        once = F.when(F.row_number().over(of_category.orderBy(*targets)) == 1, F.col(f"_{dimension}"))
-        fitted = fitted.withColumn("_once", once)
-        fitted = fitted.withColumn(f"_{dimension}", F.col(f"_{dimension}") / F.sum("_once").over(Window.partitionBy(F.lit(0)))).drop("_once")
+        fitted = fitted.withColumn("_most", F.sum("most").over(of_category))
+        fitted = fitted.withColumn("_once", (F.row_number().over(of_category.orderBy(*targets)) == 1).cast("double"))
+        fitted = add_level(fitted, F.col(f"_{dimension}") * F.col("_once"), F.col("_most") * F.col("_once"))
+        fitted = fitted.withColumn(f"_{dimension}", F.least("_most", F.col(f"_{dimension}") * F.col("level"))).drop("_most", "_once", "level")
     for _ in range(MOST_CHECKS):
+        fitted = fitted.withColumn("_before", F.col("weight"))
         for _ in range(CYCLES):
             for dimension in targets:
                 now = F.sum("weight").over(Window.partitionBy(dimension))
-                fitted = fitted.withColumn("weight", F.col("weight") * F.col(f"_{dimension}") / now)
+                fitted = fitted.withColumn("weight", F.least("most", F.col("weight") * F.col(f"_{dimension}") / now))
         fitted = materialize(fitted, "mixing").coalesce(1)
         off = [F.abs(F.sum("weight").over(Window.partitionBy(name)) - F.col(f"_{name}")) for name in targets]
-        if (fitted.select(F.greatest(*off, F.lit(0.0)).alias("off")).agg(F.max("off")).first()[0] or 0) < TOLERANCE:
+        looked = fitted.select(F.greatest(*off, F.lit(0.0)).alias("off"), F.abs(F.col("weight") - F.col("_before")).alias("moved"))
+        worst = looked.agg(F.max("off"), F.max("moved")).first()
+        if (worst[0] or 0) < TOLERANCE or worst[1] < SETTLED:
             break
-    return fitted.select(*targets, "tokens", "weight")
+    return fitted.select(*targets, "tokens", "weight", "most")
 
 
-def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: str = "doc_id", text_column: str = "text", seed: int = 0) -> DataFrame:
+def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: str = "doc_id", text_column: str = "text", seed: int = 0, least_share: float = 0.25) -> DataFrame:
     """Sample whole documents so that their tokens meet the target shares of every dimension.
 
     ``targets`` names columns of ``docs`` and gives shares to their values; REST stands for all other
     values. ``tokens`` counts a document's tokens. Every document of a cell is kept with the same
-    probability, the cell's fitted weight over its tokens, scaled so that the scarcest cell is kept
-    whole: the largest mix that needs no document twice. Documents without tokens in a cell that has
+    probability, the cell's fitted weight over its tokens. Documents without tokens in a cell that has
     none are all kept. ``n_tokens`` and ``probability`` are added; columns of these names are replaced.
 
+    The mix holds about ``least_share`` of all tokens. Cells too scarce for their weight in it are kept
+    whole, and the others make up for what they lack, so one scarce category does not shrink the mix.
+    If no cell is too scarce, the mix grows until the first one is kept whole.
+
     The draw depends on the seed, the key and the text alone, so a task that runs again keeps the same
     documents; repeated rows are kept or dropped together.
     """
@@ -74,9 +100,12 @@ def mix_documents(docs: DataFrame, targets: Targets, tokens: Column, key: str =
     cell = {f"_{name}": category(name, shares) for name, shares in targets.items()}
     counted = docs.select(*own, F.coalesce(tokens, F.lit(0)).cast("long").alias("n_tokens"), *[value.alias(name) for name, value in cell.items()])
     cells = counted.groupBy(*[F.col(f"_{name}").alias(name) for name in targets]).agg(F.sum("n_tokens").alias("tokens"))
-    fitted = fit_weights(materialize(cells, "mixing"), targets)
-    rate = F.col("weight") / F.col("tokens")
-    rates = fitted.select(*[F.col(name).alias(f"_{name}") for name in targets], (rate / F.max(rate).over(Window.partitionBy(F.lit(0)))).alias("probability"))
+    fitted = fit_weights(materialize(cells, "mixing"), targets, least_share)
+    rate = F.col("weight") / F.col("most")
+    level = F.greatest("level", 1 / F.max(rate).over(Window.partitionBy(F.lit(0))))
+    rates = add_level(fitted, F.col("weight"), F.col("most")).select(
+        *[F.col(name).alias(f"_{name}") for name in targets], F.least(F.lit(1.0), rate * level).alias("probability")
+    )
     rates = materialize(rates, "mixing")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), key, text_column), 11) / F.lit(float(1 << 53))
     judged = counted.join(F.broadcast(rates), list(cell), "left").withColumn("probability", F.coalesce("probability", F.lit(1.0)))

@@ -30,17 +30,20 @@ MIX_TARGETS = {
     "topic": {"legal": 0.03, "contact": 0.05},
 }
 
+#: Share of all tokens that the training mix holds at least.
+MIX_SHARE = 0.5
+
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
 def mix(docs: DataFrame) -> DataFrame:
-    """Sample documents to MIX_TARGETS; ``topic``, ``n_tokens`` and ``probability`` are added."""
+    """Sample at least MIX_SHARE of all tokens to MIX_TARGETS; ``topic``, ``n_tokens`` and ``probability`` are added."""
     topic = F.lit("prose")
     for name, pattern in reversed(TOPICS.items()):
         topic = F.when(F.col("text").rlike(pattern), name).otherwise(topic)
-    return mixing.mix_documents(docs.withColumn("topic", topic), MIX_TARGETS, F.regexp_count("text", F.lit(r"\S+")))
+    return mixing.mix_documents(docs.withColumn("topic", topic), MIX_TARGETS, F.regexp_count("text", F.lit(r"\S+")), least_share=MIX_SHARE)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,15 @@ def test_mix_meets_all_targets(spark):
     assert shares["en"] == pytest.approx(0.5, abs=0.015)
     assert kept.agg(F.max("probability")).first()[0] == pytest.approx(1.0)
     assert mixing.mix_documents(docs.limit(0), targets, F.col("size")).count() == 0
+
+
+def test_one_scarce_category_does_not_empty_the_mix(spark):
+    rows = [(at, "abcd"[at % 4], ("en", "de")[at // 4 % 2], "prose") for at in range(20_000)] + [(-1, "a", "en", "legal")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic string").withColumn("text", F.lit(""))
+    targets = {"source": dict.fromkeys("abcd", 0.25), "lang": {"en": 0.6, "de": 0.4}, "topic": {"legal": 0.1}}
+    kept = mixing.mix_documents(docs, targets, F.lit(100), least_share=0.5).collect()
+    assert len(kept) / len(rows) == pytest.approx(0.5, abs=0.02)
+    assert [row["probability"] for row in kept if row["topic"] == "legal"] == [1.0]
+    assert sum(row["lang"] == "en" for row in kept) / len(kept) == pytest.approx(0.6, abs=0.02)
+    for source in "abcd":
+        assert sum(row["source"] == source for row in kept) / len(kept) == pytest.approx(0.25, abs=0.02)
