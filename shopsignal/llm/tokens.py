@@ -6,7 +6,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,14 +24,14 @@ def load_encoder(path: str):
     """Encoder for a byte-level BPE vocabulary stored as a ``tokenizers`` JSON file, loaded once per worker.
 
     Such a file writes each byte as one printable character and numbers tokens in merge order, which
-    is what ``tiktoken`` needs; it gives the same ids several times faster. Strings that name special
-    tokens are encoded as ordinary text.
+    is what ``tiktoken`` needs; it gives the same ids several times faster. A string in a text that
+    names one of the file's added tokens gets that token's id.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as file:
         vocabulary = json.load(file)
-    special = {token["content"] for token in vocabulary["added_tokens"]}
+    special = {token["content"]: token["id"] for token in vocabulary["added_tokens"]}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [byte for byte in range(256) if byte not in set(printable)]
     as_byte = {chr(byte): byte for byte in printable} | {chr(256 + at): byte for at, byte in enumerate(others)}
@@ -40,7 +40,7 @@ def load_encoder(path: str):
         for token, number in vocabulary["model"]["vocab"].items()
         if token not in special
     }
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def cut_points(length: int, capacity: int) -> list[int]:
@@ -69,7 +69,7 @@ def tokenize(
     id_type = narrow.schema["id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_encoder(path).encode_ordinary
+        encode = partial(load_encoder(path).encode, allowed_special="all")
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP_ROWS):
                 group = batch.slice(at, GROUP_ROWS)

@@ -27,6 +27,8 @@ def texts() -> dict[int, str | None]:
     found |= {60: None, 61: "", 62: " \t ", 63: "One", 64: "one", 65: found[5], 66: found[5], 67: "a\n\n b \nA\r\n" * 40}
     found[68] = invented_text(rng, "bb", 9000)
     found[69] = found[68].replace("wropf0", "wropf1", 1)
+    # Made-up texts that hold the name of a special token
+    found |= {70: "<|endoftext|>", 71: f"{found[7]} <|endoftext|>\n<|endoftext|>{found[8]}<|endoftext" * 5}
     return found
 
 
