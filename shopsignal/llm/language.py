@@ -74,13 +74,14 @@ def fit_language_filters(
 ) -> LanguageFilters:
     """Learn the n-grams of every language among the non-null labels, of which there may be 64.
 
-    About ``sample_per_language`` texts of each language are read, chosen by a hash of the text. An
-    n-gram belongs to a language if at least ``least_share`` of its sampled texts hold it, which also
-    bounds the learned n-grams whatever the corpus. Null texts are left out; without labelled texts the
-    filters know no language.
+    About ``sample_per_language`` texts of each language are read, chosen by a hash of the text; copies
+    of a text count once. An n-gram belongs to a language if at least ``least_share`` of its sampled texts
+    hold it, which also bounds the learned n-grams whatever the corpus. Null texts are left out;
+    without labelled texts the filters know no language.
     """
     known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
-    totals = {row["lang"]: row["count"] for row in known.groupBy("lang").count().limit(65).collect()}
+    distinct_texts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text", "lang")).alias("count"))
+    totals = {row["lang"]: row["count"] for row in distinct_texts.limit(65).collect()}
     if len(totals) > 64:
         raise ValueError("more than 64 languages")
     languages = tuple(sorted(totals))
@@ -88,7 +89,7 @@ def fit_language_filters(
         return LanguageFilters((), np.zeros(1 << slot_bits, np.uint8), slot_bits)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample_per_language / totals[lang])])
     draw = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) / (1 << 30)
-    sampled = known.where(draw < share[F.col("lang")])
+    sampled = known.where(draw < share[F.col("lang")]).distinct()
 
     def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

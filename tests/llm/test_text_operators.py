@@ -221,6 +221,14 @@ def test_languages_of_held_out_texts(spark):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_copies_of_a_text_do_not_displace_what_a_language_holds(spark):
+    rng = np.random.default_rng(6)
+    rows = [(("aa", "bb")[at % 2], invented_text(rng, ("aa", "bb")[at % 2], 30)) for at in range(100)]
+    plain = language.fit_language_filters(spark.createDataFrame(rows, "lang string, text string"))
+    copied = language.fit_language_filters(spark.createDataFrame(rows + [rows[0]] * 900, "lang string, text string"))
+    assert np.array_equal(plain.slots, copied.slots)
+
+
 def test_language_without_labels_is_undetermined(spark, docs):
     filters = language.fit_language_filters(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {row["lang_pred"] for row in language.predict_language(docs, filters).collect()} == {"und"}
