@@ -10,9 +10,9 @@ from shopsignal.session import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised: those without letters or without known words."""
+    """Drop documents for which no language is named: those without letters."""
     judged = language.predict_language(docs, language.fit_language_filters(docs))
-    return judged.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0)).select(*docs.columns)
+    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

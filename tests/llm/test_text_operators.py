@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopsignal.llm import language, lines, minhash, packing, sharding, simhash, tokens
 
 #: Made-up words of two invented languages.
@@ -234,6 +235,12 @@ def test_language_without_labels_is_undetermined(spark, docs):
     assert {row["lang_pred"] for row in language.predict_language(docs, filters).collect()} == {"und"}
 
 
+def test_corpus_keeps_texts_in_languages_that_were_not_learned(spark):
+    rows = [(1, "tarro velli", "aa"), (2, "schkur wropf", "bb"), (3, "ЖЖЖ", None), (4, "12 34 !!", None), (5, None, "aa")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {row["doc_id"] for row in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {1, 2, 3}
+
+
 def test_shards_fit_their_limit_even_for_one_hot_key(spark):
     rows = [(at if at % 3 else None, 10 + at % 7) for at in range(3000)] + [(5000, 900), (5001, None)]
     docs = spark.createDataFrame(rows, "doc_id long, size long")
