@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignal.llm import language, lines, mixing, packing, sharding, simhash, tokens, vectors
+from shopsignal.llm import language, lines, mixing, packing, sharding, simhash, tokens, top_scores, vectors
 from shopsignal.sources.tables import table_path
 
 #: Tokens of a training sequence.
@@ -92,3 +92,9 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id among its near copies."""
     found = simhash.near_copies(documents(spark, data_dir), shingle_words=3, max_distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def best_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every 20th embedding."""
+    vectors = spark.read.parquet(table_path(data_dir, "embeddings"))
+    return top_scores.top_scores(vectors, F.col("vec_id") % 20 == 0, k=20, scale=64)
