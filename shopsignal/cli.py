@@ -14,7 +14,24 @@ import argparse
 import inspect
 import sys
 
-from shopsignal.plans import audit, behaviour, churn, exploration, export, features, forecast, pseudonyms, quality, segments
+from shopsignal.plans import (
+    accounts,
+    audit,
+    behaviour,
+    buyers,
+    churn,
+    demand,
+    exploration,
+    export,
+    features,
+    forecast,
+    journeys,
+    lifetime,
+    pseudonyms,
+    quality,
+    sales,
+    segments,
+)
 
 JOBS = {
     "customer_features": features.customer_features,
@@ -53,6 +70,14 @@ JOBS = {
     "approx_session_duration_quantiles": exploration.approx_session_duration_quantiles,
     "customer_value_segments": segments.customer_value_segments,
     "product_funnel": segments.product_funnel,
+    "journey_patterns": journeys.journey_patterns,
+    "interaction_visits": journeys.interaction_visits,
+    "shopper_lifetime_value": lifetime.shopper_lifetime_value,
+    "buyer_sketch_store": buyers.buyer_sketch_store,
+    "duplicate_shopper_accounts": accounts.duplicate_shopper_accounts,
+    "demand_changepoints": demand.demand_changepoints,
+    "category_demand_forecast": demand.category_demand_forecast,
+    "sales_cube": sales.sales_cube,
     "stratified_split": churn.stratified_split,
     "class_weights": churn.class_weights,
     "numeric_scaling_stats": churn.numeric_scaling_stats,

@@ -73,6 +73,17 @@ PRODUCT_CATALOG = T.StructType(
     ]
 )
 
+#: Accounts opened on paper at a shop counter; profiling leaves them out.
+STORE_ACCOUNTS = T.StructType(
+    [
+        T.StructField("account_id", T.StringType()),
+        T.StructField("full_name", T.StringType()),
+        T.StructField("email", T.StringType()),
+        T.StructField("city", T.StringType()),
+        T.StructField("opened_on", T.DateType()),
+    ]
+)
+
 #: Input tables by name, in the order profiling reports them.
 TABLES: dict[str, T.StructType] = {
     "shoppers": SHOPPERS,

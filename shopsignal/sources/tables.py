@@ -19,7 +19,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A shop table as stored: Parquet, or else the headered CSV files of a raw export in ``<name>.csv``."""
-    schema = schemas.TABLES[name]
+    schema = schemas.STORE_ACCOUNTS if name == "store_accounts" else schemas.TABLES[name]
     try:
         return spark.read.schema(schema).parquet(table_path(data_dir, name))
     except AnalysisException as error:
@@ -88,3 +88,7 @@ def product_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "product_catalog")
+
+
+def store_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "store_accounts")

@@ -83,7 +83,8 @@ def published(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.parquet(f"{output}/v={latest:012d}")
 
 
-def _await(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+def await_end(query: StreamingQuery, available_now: bool) -> StreamingQuery:
+    """Wait for a query that stops by itself and raise its error; return others at once."""
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:
@@ -117,7 +118,7 @@ def start_purchase_dedup(
         .outputMode("append")
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _await(writer.start(), available_now)
+    return await_end(writer.start(), available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -168,7 +169,7 @@ def start_payment_mix(
 
     writer = clean.writeStream.outputMode("append").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _await(writer.start(), available_now)
+    return await_end(writer.start(), available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -281,4 +282,4 @@ def start_customer_features(
 
     writer = partials.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return _await(writer.start(), available_now)
+    return await_end(writer.start(), available_now)
