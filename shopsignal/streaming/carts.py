@@ -77,6 +77,7 @@ def start_cart_abandonment(
     on both feeds; :func:`end_feeds` supplies them when no more rows will come.
     """
     use_rocksdb_state(spark)
+    spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")  # one state store per partition instead of four
     found = abandoned_carts(
         read_stream(spark, interactions_source, schemas.PRODUCT_INTERACTIONS, max_files_per_trigger),
         read_stream(spark, purchases_source, schemas.PURCHASES, max_files_per_trigger),
