@@ -163,8 +163,8 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
     """Add ``sequence_id`` and ``offset`` to every row, using as few sequences as the plan finds.
 
     Every row is a piece of 1 to ``capacity`` tokens (a length that is null or outside fails the job).
-    No piece is cut; places within a sequence are gapless from 0. All other columns are kept, repeated
-    rows each get a place of their own, and an empty table stays empty. The table is written once to
+    No piece is cut; places within a sequence are gapless from 0. Earlier columns of these two names are
+    replaced, all others are kept, repeated rows each get a place of their own, and an empty table stays empty. The table is written once to
     the shared work folder, since it is read both for the histogram and for the result.
 
     A piece finds its place by its rank among pieces of its length. Ranks are counted within hash
@@ -172,7 +172,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, length_column: str = "length")
     pieces share is still ranked by many tasks.
     """
     spark = pieces.sparkSession
-    stored = materialize(pieces, "packing")
+    stored = materialize(pieces.drop("sequence_id", "offset"), "packing")
     length = F.col(length_column).cast("long")
     counts = np.zeros(capacity + 1, dtype=np.int64)
     histogram = stored.groupBy(length.alias("length")).count()

@@ -6,7 +6,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
-from functools import cache, partial
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,6 +43,22 @@ def load_encoder(path: str):
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@cache
+def load_tokenizer(path: str):
+    """The vocabulary's own, slower tokenizer, loaded once per worker when a text needs it."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def encode(path: str, text: str) -> list[int]:
+    """Token ids of a text of any kind and length."""
+    try:
+        return load_encoder(path).encode(text, allowed_special="all")
+    except ValueError:  # runs of about a million blanks are too long for the encoder's pattern search
+        return load_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 def cut_points(length: int, capacity: int) -> list[int]:
     """Starts of the pieces of a document: all hold ``capacity`` tokens, only the first may be shorter."""
     return [0, *range(length % capacity or capacity, length, capacity)]
@@ -69,13 +85,12 @@ def tokenize(
     id_type = narrow.schema["id"].dataType.simpleString()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = partial(load_encoder(path).encode, allowed_special="all")
         for batch in batches:
             for at in range(0, batch.num_rows, GROUP_ROWS):
                 group = batch.slice(at, GROUP_ROWS)
                 rows, numbers, starts, lengths, ids = [], [], [], [], []
                 for row, text in enumerate(group.column(1)):
-                    tokens = array("I", encode(text.as_py()))
+                    tokens = array("I", encode(path, text.as_py()))
                     tokens.append(end_id)
                     cuts = cut_points(len(tokens), capacity)
                     for number, (a, b) in enumerate(zip(cuts, [*cuts[1:], len(tokens)], strict=True)):

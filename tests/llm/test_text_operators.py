@@ -67,6 +67,24 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
     return opened
 
 
+def test_very_long_blanks_are_tokenized(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 2_000_000 + "b\n" + "\n\t" * 700_000
+    pieces = tokens.tokenize(spark.createDataFrame([(1, text), (2, "a")], "doc_id long, text string"), capacity=2048).orderBy("doc_id", "start").collect()
+    ids = np.frombuffer(b"".join(bytes(row["ids"]) for row in pieces if row["doc_id"] == 1), "<u4")
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+    assert pieces[-1]["length"] == 2
+
+
+def test_packing_replaces_earlier_places(spark):
+    pieces = spark.createDataFrame([(at, "old", 7, 100) for at in range(40)], "doc_id long, sequence_id string, offset int, length int")
+    packed = packing.pack(pieces, 200)
+    assert packed.columns == ["doc_id", "length", "sequence_id", "offset"]
+    assert packed.select("sequence_id", "offset").distinct().count() == 40 and packed.select("sequence_id").distinct().count() == 20
+
+
 def test_packing_places_every_piece_without_gaps(spark):
     rng = np.random.default_rng(1)
     lengths = [*rng.integers(1, 101, 3000).tolist(), *[37] * 2000, 100, 100]
