@@ -39,16 +39,16 @@ def buyers_between(summaries: DataFrame, first: str, last: str) -> int:
 def month_pairs(summaries: DataFrame, first_month: str = FIRST_MONTH, last_month: str = LAST_MONTH) -> DataFrame:
     """Buyers from each month to each later one (``buyers_between``), and those who bought in both (``buyers_both``)."""
     monthly = summaries.groupBy(F.trunc("day", "month").alias("month")).agg(F.theta_union_agg("buyers", SKETCH_SIZE).alias("buyers"))
-    every = summaries.sparkSession.range(1).select(
-        F.explode(F.sequence(F.lit(first_month).cast("date"), F.lit(last_month).cast("date"), F.expr("interval 1 month"))).alias("month")
-    )
+    first, last = (F.lit(month).cast("date") for month in (first_month, last_month))
+    every = summaries.sparkSession.range(1).select(F.explode(F.sequence(first, last, F.expr("interval 1 month"))).alias("month"))
     # from here on one row per month, or per pair of months
     months = every.join(monthly, "month", "left")
-    firsts = months.select(F.col("month").alias("first_month"), F.col("buyers").alias("first_buyers"))
-    pairs = firsts.join(months.withColumnRenamed("month", "last_month"), F.expr("first_month <= last_month"))
-    so_far = F.theta_union_agg("buyers", SKETCH_SIZE).over(Window.partitionBy("first_month").orderBy("last_month"))
-    both = F.when(F.col("first_buyers").isNotNull() & F.col("buyers").isNotNull(), F.theta_intersection("first_buyers", "buyers"))
-    return pairs.select("first_month", "last_month", estimate(so_far).alias("buyers_between"), estimate(both).alias("buyers_both"))
+    pairs = months.select(F.explode(F.sequence(first, "month", F.expr("interval 1 month"))).alias("first_month"), F.col("month").alias("last_month"), "buyers")
+    so_far = Window.partitionBy("first_month").orderBy("last_month")
+    opening = F.first("buyers").over(so_far)
+    both = F.when(opening.isNotNull() & F.col("buyers").isNotNull(), F.theta_intersection(opening, "buyers"))
+    merged = F.theta_union_agg("buyers", SKETCH_SIZE).over(so_far)
+    return pairs.select("first_month", "last_month", estimate(merged).alias("buyers_between"), estimate(both).alias("buyers_both"))
 
 
 def buyer_sketch_store(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:

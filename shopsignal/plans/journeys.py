@@ -67,11 +67,11 @@ def interaction_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     dates = dates.withColumn("visit_end", F.max("interaction_date").over(Window.partitionBy("customer_id", "visit_start")))
     visits = events.join(dates, ["customer_id", "interaction_date"]).groupBy("customer_id", "visit_start", "visit_end", "product_id").agg(F.sum("events").alias("events"))
     bought = tables.purchases(spark, data_dir).where("quantity > 0").select("customer_id", "product_id", "transaction_date").distinct()
-    led = visits.join(bought, ["customer_id", "product_id"]).where((F.col("transaction_date") >= F.col("visit_start")) & (F.col("transaction_date") < F.col("visit_end") + quiet))
-    led = led.select("customer_id", "visit_start", F.lit(True).alias("bought")).distinct()
-    totals = visits.groupBy("customer_id", "visit_start", "visit_end").agg(F.sum("events").alias("events"), F.count("product_id").alias("products"))
-    return totals.join(led, ["customer_id", "visit_start"], "left").select(
-        "customer_id", "visit_start", "visit_end", "events", "products", F.coalesce("bought", F.lit(False)).alias("bought")
+    in_time = (F.col("transaction_date") >= F.col("visit_start")) & (F.col("transaction_date") < F.col("visit_end") + quiet)
+    visit = ["customer_id", "visit_start", "visit_end"]
+    seen = visits.join(bought, ["customer_id", "product_id"], "left").groupBy(*visit, "product_id").agg(F.first("events").alias("events"), F.bool_or(in_time).alias("bought"))
+    return seen.groupBy(*visit).agg(
+        F.sum("events").alias("events"), F.count("product_id").alias("products"), F.coalesce(F.bool_or("bought"), F.lit(False)).alias("bought")
     )
 
 

@@ -78,6 +78,7 @@ def start_cart_abandonment(
     """
     use_rocksdb_state(spark)
     spark.conf.set("spark.sql.streaming.join.stateFormatVersion", "3")  # one state store per partition instead of four
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # state expires, so most stores are small
     found = abandoned_carts(
         read_stream(spark, interactions_source, schemas.PRODUCT_INTERACTIONS, max_files_per_trigger),
         read_stream(spark, purchases_source, schemas.PURCHASES, max_files_per_trigger),
