@@ -82,7 +82,7 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None, o
 
     With a transport (for example :class:`shopsignal.sources.bulk.HttpTransport`)
     the chunks are sent from every partition. Without one, the chunks are
-    written as bulk request files (one chunk per file) under ``output`` or a
+    written as bulk request files (many chunks to a file) under ``output`` or a
     fresh folder of the session's checkpoint root, ready to be sent later.
     """
     loads = [

@@ -12,7 +12,8 @@ search cluster's ``_bulk`` endpoint and :class:`FolderTransport` writes them
 to a local or mounted folder. Index replacement (drop, then create with a
 mapping) happens once on the driver before the load. For an offline load on
 any cluster file system, :func:`write_bulk_files` lets Spark write the bulk
-bodies itself, one chunk per file.
+bodies itself, many chunks to a file with an empty line after each, and
+:func:`send_bulk_files` sends them later, chunk by chunk.
 """
 
 from __future__ import annotations
@@ -176,37 +177,75 @@ def bulk_load(docs: DataFrame, transport, index: str, mapping: dict[str, str], c
     }
 
 
+#: Documents of one bulk request file, about; files hold whole chunks.
+FILE_DOCUMENTS = 200_000
+
+#: Chunks end with an empty line, which no document holds.
+CHUNK_END = "\n\n"
+
+
 def write_bulk_files(docs: DataFrame, path: str, index: str, mapping: dict[str, str], chunk_size: int) -> dict:
-    """Write ``docs`` as bulk request files under ``path`` (replacing earlier output), one chunk per file.
-
-    Each record is an action line and its document; ``maxRecordsPerFile``
-    caps every file at ``chunk_size`` documents, so each file is one bulk
-    request that a loader can send as is. Spark's own writer does the work,
-    so the target can be any file system the cluster uses, and a retried
-    task rewrites its own files only. The index mapping is written beside
-    the files.
+    """Write ``docs`` as bulk request files under ``path`` (replacing earlier output).
+
+    Each record is an action line and its document. Every ``chunk_size``
+    documents an empty line ends a chunk; only the last chunk of a task is
+    shorter. A file takes whole chunks up to about FILE_DOCUMENTS documents,
+    so the number of files follows the size of the index. Spark's own writer
+    does the work, so the target can be any file system the cluster uses, and a
+    retried task rewrites its own files only. The index mapping is written
+    beside the files.
     """
+    chunk = int(chunk_size)
     action = F.to_json(
         F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index"))
     )
-    lines = docs.where(F.col("index_name") == index).select(F.concat(action, F.lit("\n"), F.col("document")).alias("value"))
-    lines.write.mode("overwrite").option("maxRecordsPerFile", int(chunk_size)).text(f"{path}/{index}/bulk")
+    number = F.monotonically_increasing_id() % (1 << 33)  # place of the row within its task
+    ending = F.when(number % chunk == chunk - 1, F.lit("\n")).otherwise(F.lit(""))
+    lines = docs.where(F.col("index_name") == index).select(F.concat(action, F.lit("\n"), F.col("document"), ending).alias("value"))
+    per_file = max(1, FILE_DOCUMENTS // chunk) * chunk
+    lines.write.mode("overwrite").option("maxRecordsPerFile", per_file).text(f"{path}/{index}/bulk")
     spark = docs.sparkSession
     spark.createDataFrame([(json.dumps(index_mapping(mapping)),)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(f"{path}/{index}/mapping")
-    back = spark.read.text(f"{path}/{index}/bulk")
-    written = back.select(back["_metadata.file_path"].alias("f"), "value")
-    counts = written.where(F.col("value").startswith('{"index"')).agg(
-        F.count(F.lit(1)).alias("documents"), F.count_distinct("f").alias("chunks")
-    ).first()
-    wanted = docs.count()
+    counts = bulk_chunks(spark, path, index).agg(F.sum("documents"), F.count("*")).first()
+    wanted, written = docs.count(), int(counts[0] or 0)
     return {
         "index_name": index,
         "chunk_size": chunk_size,
         "documents": wanted,
-        "chunks": int(counts["chunks"]),
-        "success": int(counts["documents"]),
-        "failed": wanted - int(counts["documents"]),
+        "chunks": int(counts[1]),
+        "success": written,
+        "failed": wanted - written,
         "skipped": False,
     }
+
+
+def bulk_chunks(spark, path: str, index: str) -> DataFrame:
+    """``body`` (a bulk request) and ``documents`` of every chunk that was written for an index."""
+    body = F.rtrim(F.col("value"), F.lit("\n"))
+    chunks = spark.read.option("lineSep", CHUNK_END).text(f"{path}/{index}/bulk").where("value <> ''")
+    return chunks.select(F.concat(body, F.lit("\n")).alias("body"), (F.size(F.split(body, "\n")) / 2).cast("long").alias("documents"))
+
+
+def send_bulk_files(spark, path: str, transport, index: str, mapping: dict[str, str]) -> dict:
+    """Replace ``index`` and send it every chunk of :func:`write_bulk_files` as one request; returns the counts."""
+    counts = {"index_name": index, "documents": 0, "chunks": 0, "success": 0, "failed": 0, "skipped": not transport.ping()}
+    if counts["skipped"]:
+        return counts
+    transport.replace_index(index, index_mapping(mapping))
+
+    def send_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from pyspark import TaskContext
+
+        part, number = TaskContext.get().partitionId(), 0
+        for chunks in batches:
+            for body, documents in chunks.itertuples(index=False):
+                success, failed = transport.send(index, f"p{part:05d}-c{number:06d}", body, documents)
+                number += 1
+                yield pd.DataFrame({"documents": [documents], "success": [success], "failed": [failed]})
+
+    sent = bulk_chunks(spark, path, index).mapInPandas(send_partition, "documents long, success long, failed long")
+    names = ("documents", "success", "failed")
+    totals = sent.agg(*[F.sum(name).alias(name) for name in names], F.count("*").alias("chunks")).first()
+    return counts | {name: int(totals[name] or 0) for name in (*names, "chunks")}

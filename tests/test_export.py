@@ -235,3 +235,20 @@ def test_exports_replace_and_fill_their_index(spark, small_dir, tmp_path, caplog
         assert f"{index}: {sum(sizes) - len(sizes)} documents indexed, {len(sizes)} failed" in caplog.text
     skipped = export.export_customer_documents(spark, small_dir, transport=_Recorder(tmp_path, answers=False))
     assert skipped.count() > 0 and not (tmp_path / "calls").exists()
+
+
+def test_bulk_files_hold_many_chunks_and_are_sent_one_by_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(bulk, "FILE_DOCUMENTS", 3_000)
+    rows = spark.range(0, 10_250, 1, 2).selectExpr("'customers' as index_name", "cast(id as string) as doc_id", "concat('{\"index\": ', id, ', \"text\": \"a\\\\n\"}') as document")
+    report = bulk.write_bulk_files(rows, str(tmp_path / "files"), "customers", {"index": "integer"}, 500)
+    assert (report["documents"], report["success"], report["chunks"]) == (10_250, 10_250, 22)  # two tasks of 5,125 documents
+    assert len(list((tmp_path / "files" / "customers" / "bulk").glob("part-*"))) == 4
+
+    target = bulk.FolderTransport(str(tmp_path / "index"))
+    sent = bulk.send_bulk_files(spark, str(tmp_path / "files"), target, "customers", {"index": "integer"})
+    assert (sent["documents"], sent["success"], sent["failed"], sent["chunks"]) == (10_250, 10_250, 0, 22)
+    bodies = [file.read_text().splitlines() for file in (tmp_path / "index" / "customers").glob("*/*.ndjson")]
+    assert sorted(len(lines) // 2 for lines in bodies) == [125, 125] + [500] * 20
+    ids = [json.loads(line)["index"]["_id"] for lines in bodies for line in lines[::2]]
+    assert len(ids) == len(set(ids)) == 10_250
+    assert all(json.loads(document)["index"] == int(json.loads(action)["index"]["_id"]) for lines in bodies for action, document in zip(lines[::2], lines[1::2], strict=True))
