@@ -72,6 +72,7 @@ def visit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     visit = F.struct("session_date", "session_id", "device_type")
     visits = (
         tables.browse_sessions(spark, data_dir)
+        .where("session_date is not null")
         .groupBy("customer_id", F.to_date("session_date").alias("day"))
         .agg(F.max(visit).alias("visit"))
     )
