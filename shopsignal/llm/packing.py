@@ -20,6 +20,15 @@ from shopsignal.session import materialize
 #: Rounds of price updates; each adds up to one configuration per length.
 PRICE_ROUNDS = 40
 
+#: The program is solved again for the pieces left over by rounding until they are this share of all.
+LEFT_SHARE = 0.03
+
+#: It is not solved again after placing less than this share of the pieces it was given.
+PLACED_SHARE = 0.1
+
+#: Sequences over the lower bound, as a share, from which sequences with room to spare are planned too.
+SPARE_SHARE = 0.001
+
 #: How strongly a round's coverage lowers the prices of the lengths it served.
 PRICE_STEP = 0.25
 
@@ -99,8 +108,22 @@ def configurations(counts: np.ndarray, capacity: int, rounds: int = PRICE_ROUNDS
 def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
     """Whole sequences for ``counts[length]`` pieces of every length up to the capacity.
 
-    The fractional solution is rounded up as far as pieces are left. What remains is packed from the
-    longest length down, each time with the fullest completion that the remaining lengths allow.
+    Where long pieces dominate, filling sequences to the last token uses up the short ones too early. If
+    a plan of full sequences needs clearly more of them than the tokens do, one that allows room is made
+    as well, and the smaller plan is taken.
+    """
+    plan = round_program(counts, capacity, room=0)
+    if plan.sequences > (1 + SPARE_SHARE) * (counts @ np.arange(capacity + 1)) / capacity + 1:
+        plan = min(plan, round_program(counts, capacity, room=capacity), key=lambda x: x.sequences)
+    return plan
+
+
+def round_program(counts: np.ndarray, capacity: int, room: int) -> PackingPlan:
+    """Round the linear program to whole sequences, of which planned ones leave at most ``room`` tokens free.
+
+    The sequences of the fractional solution are rounded up as far as pieces are left, and the
+    program is solved again for the rest until few remain. Those are packed from the longest length
+    down, each time with the fullest completion that the remaining lengths allow.
     """
     left = counts.astype(np.int64).copy()
     runs: list[tuple[int, int, int, int]] = []
@@ -117,13 +140,17 @@ def plan_packing(counts: np.ndarray, capacity: int) -> PackingPlan:
 
     if left[capacity]:
         use([capacity], int(left[capacity]))
-    if left.any():
+    short = before = int(left.sum())
+    while before > LEFT_SHARE * short:
         for amount, items in configurations(left, capacity):
-            if sum(items) < capacity:
+            if sum(items) < capacity - room:
                 continue
             most = min(int(left[item]) // items.count(item) for item in set(items))
             if times := min(most, int(np.ceil(amount))):
                 use(items, times)
+        if left.sum() > (1 - PLACED_SHARE) * before:
+            break
+        before = int(left.sum())
     while left.any():
         items = _fullest(left, capacity)
         use(items, min(int(left[item]) // items.count(item) for item in set(items)))
