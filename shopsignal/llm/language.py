@@ -19,32 +19,41 @@ MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Prediction for texts without letters, and for all texts when nothing was learned.
 UNKNOWN = "und"
 
+#: Languages in one word of a slot, and the most that can be learned; each word adds 8 MB to the filters.
+WORD_LANGUAGES, MOST_LANGUAGES = 64, 1024
+
 #: Texts are judged together until they reach so many bytes.
 GROUP_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Bit-sliced Bloom filters: bit ``l`` of a slot belongs to the filter of ``languages[l]``."""
+    """Bit-sliced Bloom filters: bit ``l % 64`` of a slot in row ``l // 64`` belongs to the filter of ``languages[l]``."""
 
     languages: tuple[str, ...]
     slots: np.ndarray
     slot_bits: int
 
     def containing(self, grams: np.ndarray) -> np.ndarray:
-        """Bitmask of the languages whose filters hold each n-gram."""
+        """Bitmasks of the languages whose filters hold each n-gram, one row per 64 languages."""
         found = None
         for multiplier in MULTIPLIERS:
-            masks = self.slots[slot_of(grams, multiplier, self.slot_bits)]
+            masks = self.slots[:, slot_of(grams, multiplier, self.slot_bits)]
             found = masks if found is None else found & masks
         return found
 
     def false_positive_rates(self) -> np.ndarray:
         """Chance, per language, that its filter reports an n-gram that it does not hold."""
-        filled = [np.count_nonzero(self.slots >> at & 1) / len(self.slots) for at in range(len(self.languages))]
+        filled = [np.count_nonzero(bit_of(self.slots, at)) / self.slots.shape[1] for at in range(len(self.languages))]
         return np.array(filled) ** len(MULTIPLIERS)
 
 
+def bit_of(masks: np.ndarray, language: int) -> np.ndarray:
+    """The bit of one language in every column of the masks."""
+    row, bit = divmod(language, WORD_LANGUAGES)
+    return masks[row] >> masks.dtype.type(bit) & masks.dtype.type(1)
+
+
 def slot_of(grams: np.ndarray, multiplier: int, slot_bits: int) -> np.ndarray:
     return (grams * np.uint64(multiplier)) >> np.uint64(64 - slot_bits)
 
@@ -72,7 +81,7 @@ def fit_language_filters(
     least_share: float = 0.02,
     slot_bits: int = 20,
 ) -> LanguageFilters:
-    """Learn the n-grams of every language among the non-null labels, of which there may be 64.
+    """Learn the n-grams of every language among the non-null labels, of which there may be MOST_LANGUAGES.
 
     About ``sample_per_language`` texts of each language are read, chosen by a hash of the text; copies
     of a text count once. An n-gram belongs to a language if at least ``least_share`` of its sampled texts
@@ -81,12 +90,12 @@ def fit_language_filters(
     """
     known = labelled.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang")).dropna()
     distinct_texts = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text", "lang")).alias("count"))
-    totals = {row["lang"]: row["count"] for row in distinct_texts.limit(65).collect()}
-    if len(totals) > 64:
-        raise ValueError("more than 64 languages")
+    totals = {row["lang"]: row["count"] for row in distinct_texts.limit(MOST_LANGUAGES + 1).collect()}
+    if len(totals) > MOST_LANGUAGES:
+        raise ValueError(f"more than {MOST_LANGUAGES} languages")
     languages = tuple(sorted(totals))
     if not languages:
-        return LanguageFilters((), np.zeros(1 << slot_bits, np.uint8), slot_bits)
+        return LanguageFilters((), np.zeros((1, 1 << slot_bits), np.uint8), slot_bits)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, sample_per_language / totals[lang])])
     draw = F.pmod(F.xxhash64("text", "lang"), F.lit(1 << 30)) / (1 << 30)
     sampled = known.where(draw < share[F.col("lang")]).distinct()
@@ -101,11 +110,12 @@ def fit_language_filters(
     grams = sampled.mapInArrow(distinct, "lang string, gram long").groupBy("lang", "gram").count()
     kept = grams.join(F.broadcast(sizes), "lang").where(F.col("count") >= F.col("texts") * least_share).select("lang", "gram")
     learned = kept.toPandas()
-    slots = np.zeros(1 << slot_bits, np.min_scalar_type((1 << len(languages)) - 1))
+    words = -(-len(languages) // WORD_LANGUAGES)
+    slots = np.zeros((words, 1 << slot_bits), np.min_scalar_type((1 << min(len(languages), WORD_LANGUAGES)) - 1))
     for at, lang in enumerate(languages):
         own = learned.loc[learned["lang"] == lang, "gram"].to_numpy(np.int64).astype(np.uint64)
         for multiplier in MULTIPLIERS:
-            slots[slot_of(own, multiplier, slot_bits)] |= slots.dtype.type(1 << at)
+            slots[at // WORD_LANGUAGES, slot_of(own, multiplier, slot_bits)] |= slots.dtype.type(1 << at % WORD_LANGUAGES)
     return LanguageFilters(languages, slots, slot_bits)
 
 
@@ -133,7 +143,7 @@ def predict_language(docs: DataFrame, filters: LanguageFilters, text_column: str
                 totals = np.diff(np.append(starts, len(grams)))
                 share = np.zeros((len(wrong) + 1, end - at))
                 for row, rate in enumerate(wrong):
-                    held = np.add.reduceat(masks >> masks.dtype.type(row) & masks.dtype.type(1), starts, dtype=np.int64)
+                    held = np.add.reduceat(bit_of(masks, row), starts, dtype=np.int64)
                     share[row] = np.clip((held / totals - rate) / (1 - rate), 0, 1)
                 lettered = [any(map(str.isalpha, text)) for text in texts[at:end]]
                 choice = np.where(lettered, share.argmax(axis=0), len(wrong))
