@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.components import connected_components, link_labels
+from shopsignal.operators.joins import enrich
 from shopsignal.session import materialize
 
 #: Seed of the shingle hash.
@@ -141,7 +142,8 @@ def near_copies(
 
     Rows whose fingerprints differ in at most ``max_distance`` bits are linked; ``component_id`` is the
     smallest id that links reach, the row's own included (null only if all those ids are null). Texts
-    without words, null ones too, share fingerprint 0. Repeated rows and copies are compared once.
+    without words, null ones too, share fingerprint 0. Repeated rows and copies are compared once, and a
+    large group of copies finds its id in many tasks.
     """
     rows = materialize(add_fingerprint(docs.select(id_column, text_column), shingle_words, text_column), "simhash")
     prints = rows.groupBy("fingerprint").agg(F.min(id_column).alias("first"))
@@ -150,7 +152,7 @@ def near_copies(
     smallest = members.groupBy("component").agg(F.min("first").alias("smallest"))
     linked = members.join(smallest, "component").select("fingerprint", "smallest")
     groups = prints.join(linked, "fingerprint", "left").select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
-    return rows.join(groups, "fingerprint").select(id_column, "fingerprint", "component_id")
+    return enrich(rows, materialize(groups, "simhash"), "fingerprint").select(id_column, "fingerprint", "component_id")
 
 
 def drop_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, text_column: str = "text") -> DataFrame:
