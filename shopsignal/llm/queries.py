@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.llm import language, lines, mixing, packing, sharding, simhash, tokens, top_scores, vectors
@@ -30,6 +30,12 @@ MIX_TARGETS = {
     "topic": {"legal": 0.03, "contact": 0.05},
 }
 
+#: Tokens per byte of text in each language, as ``tokens.tokens_per_byte`` measures them for the packing's vocabulary.
+TOKENS_PER_BYTE = {"en": 0.381, "de": 0.407, "fr": 0.421, "es": 0.448}
+
+#: Tokens per byte in languages that were not measured.
+OTHER_TOKENS_PER_BYTE = 0.42
+
 #: Share of all tokens that the training mix holds at least.
 MIX_SHARE = 0.5
 
@@ -38,17 +44,28 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def estimated_tokens() -> Column:
+    """Tokens of a document in the packing, its end included, from the size and language of its text."""
+    rate = F.lit(OTHER_TOKENS_PER_BYTE)
+    for lang, measured in TOKENS_PER_BYTE.items():
+        rate = F.when(F.col("lang") == lang, measured).otherwise(rate)
+    return F.round(F.coalesce(F.octet_length("text"), F.lit(0)) * rate) + 1
+
+
 def mix(docs: DataFrame) -> DataFrame:
-    """Sample at least MIX_SHARE of all tokens to MIX_TARGETS; ``topic``, ``n_tokens`` and ``probability`` are added."""
+    """Sample at least MIX_SHARE of all tokens to MIX_TARGETS; ``topic`` and the columns of ``mix_documents`` are added."""
     topic = F.lit("prose")
     for name, pattern in reversed(TOPICS.items()):
         topic = F.when(F.col("text").rlike(pattern), name).otherwise(topic)
-    return mixing.mix_documents(docs.withColumn("topic", topic), MIX_TARGETS, F.regexp_count("text", F.lit(r"\S+")), least_share=MIX_SHARE)
+    return mixing.mix_documents(docs.withColumn("topic", topic), MIX_TARGETS, estimated_tokens(), least_share=MIX_SHARE)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents sampled to the token shares of the training mix, with the probability that each had."""
-    return mix(documents(spark, data_dir)).select("doc_id", "source", "lang", "topic", "n_tokens", "probability")
+    """Documents sampled to the token shares of the training mix, with the probability that each had.
+
+    ``target_gap`` tells how far the mix stays from the target of any of a document's categories.
+    """
+    return mix(documents(spark, data_dir)).select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "target_gap")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopsignal.session import materialize
+
 #: How the byte-level BPE vocabulary splits text before it merges bytes.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -59,6 +61,15 @@ def encode(path: str, text: str) -> list[int]:
         return load_tokenizer(path).encode(text, add_special_tokens=False).ids
 
 
+def tokens_per_byte(docs: DataFrame, group: str, tokenizer: str | None = None, text_column: str = "text") -> DataFrame:
+    """Tokens over bytes of all texts of each value of ``group``: what a plain estimate of token counts needs."""
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), F.col(group), F.col(text_column).alias("text"))
+    stored = materialize(numbered.where(F.octet_length("text") > 0), "token-rates")
+    found = tokenize(stored, tokenizer).groupBy("doc_id").agg((F.sum("length") - 1).alias("n_tokens"))
+    sizes = stored.select("doc_id", group, F.octet_length("text").alias("size"))
+    return sizes.join(found, "doc_id").groupBy(group).agg((F.sum("n_tokens") / F.sum("size")).alias("tokens_per_byte"))
+
+
 def cut_points(length: int, capacity: int) -> list[int]:
     """Starts of the pieces of a document: all hold ``capacity`` tokens, only the first may be shorter."""
     return [0, *range(length % capacity or capacity, length, capacity)]

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.llm import chat, mixing, url_filter, vectors
+from shopsignal.llm import chat, mixing, queries, tokens, url_filter, vectors
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), ("a.b.example.com/x/y/", "block")]
 
@@ -137,3 +137,24 @@ def test_one_scarce_category_does_not_empty_the_mix(spark):
     assert sum(row["lang"] == "en" for row in kept) / len(kept) == pytest.approx(0.6, abs=0.02)
     for source in "abcd":
         assert sum(row["source"] == source for row in kept) / len(kept) == pytest.approx(0.25, abs=0.02)
+
+
+def test_a_target_out_of_reach_is_reported(spark):
+    rows = [(at, "abc"[at % 3], "prose") for at in range(9000)] + [(-1, "a", "legal")]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, topic string").withColumn("text", F.lit("")).withColumn("target_gap", F.lit("old"))
+    reached = mixing.mix_documents(docs, {"source": {"a": 0.5, "b": 0.5, "c": 0.0}}, F.lit(10)).collect()
+    assert {row["source"] for row in reached} == {"a", "b"} and max(row["target_gap"] for row in reached) < 1e-3
+    scarce = mixing.mix_documents(docs, {"topic": {"legal": 0.1}}, F.lit(10), least_share=0.5).collect()
+    assert all(row["target_gap"] == pytest.approx(0.1, abs=1e-3) for row in scarce)
+
+
+def test_mix_is_measured_in_tokens_of_the_packing(spark, mid_dir):
+    docs = queries.documents(spark, mid_dir)
+    measured = {row["lang"]: row["tokens_per_byte"] for row in tokens.tokens_per_byte(docs, "lang").collect()}
+    assert {lang: measured[lang] for lang in queries.TOKENS_PER_BYTE} == pytest.approx(queries.TOKENS_PER_BYTE, rel=0.03)
+    kept = queries.mix(docs).select("doc_id", "source", "lang", "topic", "n_tokens", "text")
+    real = tokens.tokenize(kept).groupBy("doc_id").agg(F.sum("length").alias("real"))
+    mixed = kept.drop("text").join(real, "doc_id").toPandas()
+    for dimension in queries.MIX_TARGETS:
+        shares = mixed.groupby(dimension)[["n_tokens", "real"]].sum() / mixed[["n_tokens", "real"]].sum()
+        assert (shares["n_tokens"] - shares["real"]).abs().max() < 0.005

@@ -108,6 +108,19 @@ def test_packing_plan_does_not_grow_with_the_corpus():
     assert len(large.rank) < 5 * len(small.rank)
 
 
+@pytest.mark.parametrize("times", [1, 1000])
+def test_packing_program_places_nearly_all_pieces(monkeypatch, times):
+    lengths = np.random.default_rng(3).lognormal(5.5, 0.8, 6000).astype(int).clip(1, 1024)
+    counts = np.bincount(lengths, minlength=1025) * times
+    counts[1024] = 0
+    greedy = []
+    fullest = packing._fullest
+    monkeypatch.setattr(packing, "_fullest", lambda left, capacity: greedy.append(left.sum()) or fullest(left, capacity))
+    plan = packing.plan_packing(counts, 1024)
+    assert max(greedy, default=0) < 0.05 * counts.sum()
+    assert plan.sequences <= 1.001 * (counts @ np.arange(1025)) / 1024 + 1
+
+
 def test_packing_empty_table_and_wrong_length(spark):
     assert packing.pack(spark.createDataFrame([], "length long"), 10).count() == 0
     with pytest.raises(ValueError, match="11 tokens"):
@@ -178,6 +191,12 @@ def test_near_copies_match_all_pairs(spark, docs, texts):
     assert kept.count() == len(set(smallest_reachable(prints, 3).values()))
 
 
+def test_large_group_of_copies_keeps_one_id(spark):
+    rows = [(at, "the same words again" if at % 3 else f"text {at} of its own {at * 7} kind {at * 13}") for at in range(600)]
+    found = {row["doc_id"]: row["component_id"] for row in simhash.near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert len(found) == 600 and {found[at] for at in range(600) if at % 3} == {1}
+
+
 @pytest.mark.parametrize("distance", [1, 3])
 def test_fingerprint_links_connect_chains_in_split_buckets(spark, monkeypatch, distance):
     monkeypatch.setattr(simhash, "BLOCK_ROWS", 4)
@@ -248,6 +267,16 @@ def test_copies_of_a_text_do_not_displace_what_a_language_holds(spark):
     assert np.array_equal(plain.slots, copied.slots)
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    # made-up languages, each with words of its own
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = [f"{letters[at // 26]}{letters[at % 26]}" * 4 for at in range(70)]
+    rows = [(f"l{at:02}", f"{word} {word} {number}") for at, word in enumerate(words) for number in range(5)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = language.predict_language(docs, language.fit_language_filters(docs)).collect()
+    assert len(found) == 350 and all(row["lang_pred"] == row["lang"] for row in found)
+
+
 def test_language_without_labels_is_undetermined(spark, docs):
     filters = language.fit_language_filters(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {row["lang_pred"] for row in language.predict_language(docs, filters).collect()} == {"und"}
