@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import sys
+import time
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Name of the pointer file.
 CURRENT = "CURRENT.json"
 
+#: Longest time that the tasks of a failed load may take to stop.
+STOPPING_SECONDS = 60
+
 
 def open_folder(path: str) -> tuple[pa.fs.FileSystem, str]:
     """File system and plain path of a folder given as a path or an address."""
@@ -55,6 +59,12 @@ class SearchIndexWriter(DataSourceArrowWriter):
         self.path = path
         self.load = f"load-{uuid.uuid4().hex}"
 
+    def open_load(self) -> SearchIndexWriter:
+        """Make the folder into which all tasks of this load write."""
+        system, root = open_folder(self.path)
+        system.create_dir(f"{root}/{self.load}")
+        return self
+
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WrittenFile:
         import pyarrow.parquet as pq
 
@@ -63,7 +73,6 @@ class SearchIndexWriter(DataSourceArrowWriter):
         try:
             for batch in iterator:
                 if writer is None:
-                    system.create_dir(f"{root}/{self.load}")
                     writer = pq.ParquetWriter(f"{root}/{name}", batch.schema, filesystem=system)
                 writer.write_batch(batch)
                 documents += batch.num_rows
@@ -83,12 +92,22 @@ class SearchIndexWriter(DataSourceArrowWriter):
         system.move(f"{root}/{self.load}.json", f"{root}/{CURRENT}")
 
     def abort(self, messages: list[WrittenFile | None]) -> None:
-        """Remove what this load has written; the pointer still names the load before it."""
+        """Remove what this load has written; the pointer still names the load before it.
+
+        Tasks that Spark is still stopping may add files while the folder is being removed, so that is
+        repeated until it is gone. They cannot bring the folder back, as only :meth:`open_load` makes it.
+        """
         from pyarrow import fs
 
         system, root = open_folder(self.path)
-        if system.get_file_info(f"{root}/{self.load}").type == fs.FileType.Directory:
-            system.delete_dir(f"{root}/{self.load}")
+        deadline = time.monotonic() + STOPPING_SECONDS
+        while system.get_file_info(f"{root}/{self.load}").type == fs.FileType.Directory:
+            try:
+                system.delete_dir(f"{root}/{self.load}")
+            except OSError:
+                if time.monotonic() > deadline:
+                    raise
+                time.sleep(0.1)
 
 
 class SearchIndexSource(DataSource):
@@ -101,7 +120,7 @@ class SearchIndexSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> SearchIndexWriter:
         if not overwrite:
             raise ValueError("a search index is always replaced: use mode('overwrite')")
-        return SearchIndexWriter(self.options["path"])
+        return SearchIndexWriter(self.options["path"]).open_load()
 
 
 def replace_index(docs: DataFrame, path: str) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopsignal.sources import index_sink
 
@@ -37,6 +39,38 @@ def test_failed_load_leaves_the_old_index(spark, tmp_path):
     assert seen(spark, path) == []
 
 
+class LateFiles:
+    """A file system on which a task adds one more file while its folder is being removed."""
+
+    def __init__(self, system, late: int):
+        self.system, self.late = system, late
+
+    def __getattr__(self, name: str):
+        return getattr(self.system, name)
+
+    def delete_dir(self, path: str) -> None:
+        if self.late:
+            self.late -= 1
+            self.system.open_output_stream(f"{path}/late-{self.late}.parquet").close()
+            raise OSError("Directory not empty")
+        self.system.delete_dir(path)
+
+
+def test_failed_load_is_removed_while_its_tasks_still_write(tmp_path, monkeypatch):
+    path = tmp_path / "index"
+    writer = index_sink.SearchIndexSource({"path": str(path)}).writer(StructType(), overwrite=True)
+    batch = pa.RecordBatch.from_pydict({"doc_id": ["1"], "document": ["{}"]})
+    writer.write(iter([batch]))
+    system, root = index_sink.open_folder(str(path))
+    slow = LateFiles(system, late=2)
+    with monkeypatch.context() as patched:
+        patched.setattr(index_sink, "open_folder", lambda _: (slow, root))
+        writer.abort([])
+    with pytest.raises(OSError):
+        writer.write(iter([batch]))
+    assert list(path.iterdir()) == []
+
+
 def test_index_cannot_be_appended_to(spark, tmp_path):
     spark.dataSource.register(index_sink.SearchIndexSource)
     with pytest.raises(Exception, match="overwrite"):
