@@ -7,6 +7,7 @@ import math
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.wrapper import JavaWrapper
 from pyspark.sql import functions as F
 
 from shopsignal.ml import metrics
@@ -48,6 +49,18 @@ def test_dummy_encoder_drops_first_level_and_zeros_unseen(spark):
     assert got == [(0.0, 0.0), (1.0, 0.0), (0.0, 1.0), (0.0, 0.0)]
 
 
+def test_dummy_encoder_sends_its_levels_to_the_jvm_once(spark, monkeypatch):
+    levels = [f"buyer-{i:05d}" for i in range(2000)]
+    df = spark.createDataFrame([(level,) for level in levels], "c string")
+    sent, send = [], JavaWrapper._new_java_array
+    monkeypatch.setattr(JavaWrapper, "_new_java_array", staticmethod(lambda values, kind: sent.append(len(values)) or send(values, kind)))
+    model = DummyEncoder(inputCols=["c"], outputCol="v").fit(df)
+    for _ in range(3):
+        row = model.transform(df).where(F.col("c") == levels[-1]).select("v").first()
+        assert row["v"].size == 1999 and list(row["v"].indices) == [1998]
+    assert sum(sent) == 1999
+
+
 def test_missing_category(spark):
     df = spark.createDataFrame([("x",), (None,)], "c string")
     assert [r[0] for r in MissingCategory(inputCols=["c"]).transform(df).collect()] == ["x", "missing"]
