@@ -19,13 +19,16 @@ QUIET_DAYS = 7
 #: More steps than any path has.
 ANY_LENGTH = 2**31 - 1
 
+#: Steps after one path that a single task may hold; more are searched by all tasks together.
+LOCAL_STEPS = 1_000_000
+
 
 def shopper_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct ``customer_id``, ``date`` and ``step`` (such as ``view:Books``) of all interactions and purchases."""
     done = tables.product_interactions(spark, data_dir).select("customer_id", "product_id", F.col("interaction_type").alias("kind"), F.col("interaction_date").alias("date"))
     bought = tables.purchases(spark, data_dir).where("quantity > 0").select("customer_id", "product_id", F.lit("purchase").alias("kind"), F.col("transaction_date").alias("date"))
     catalog = tables.product_catalog(spark, data_dir).select("product_id", "product_category")
-    steps = done.union(bought).distinct().join(catalog, "product_id").select("customer_id", "date", F.concat("kind", F.lit(":"), "product_category").alias("step"))
+    steps = done.union(bought).join(catalog, "product_id").select("customer_id", "date", F.concat("kind", F.lit(":"), "product_category").alias("step"))
     return steps.where("customer_id is not null and date is not null and step is not null").distinct()
 
 
@@ -33,13 +36,14 @@ def frequent_paths(steps: DataFrame, least_share: float = LEAST_SHARE) -> DataFr
     """Every list of steps that at least ``least_share`` of the shoppers take in this order: ``pattern``, ``length``, ``support``, ``share``.
 
     Other steps may lie between; steps of the same date never follow each other. One shopper's steps
-    are held together, at most one of each kind per date.
+    are held together, at most one of each kind per date. A task holds at most LOCAL_STEPS steps of
+    several shoppers at once, however many shoppers there are.
     """
     days = steps.groupBy("customer_id", "date").agg(F.collect_set("step").alias("steps"))
     paths = days.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("date", "steps"))).alias("days"))
     paths = materialize(paths.select(F.col("days.steps").alias("sequence")), "shopper-paths")
     shoppers = paths.count()
-    miner = PrefixSpan(minSupport=least_share * (1 - 1e-9), maxPatternLength=ANY_LENGTH)
+    miner = PrefixSpan(minSupport=least_share * (1 - 1e-9), maxPatternLength=ANY_LENGTH, maxLocalProjDBSize=LOCAL_STEPS)
     found = miner.findFrequentSequentialPatterns(paths)
     single = found.where(F.forall("sequence", lambda together: F.size(together) == 1)).select(F.flatten("sequence").alias("steps"), F.col("freq").alias("support"))
     share = F.col("support") / F.lit(max(shoppers, 1))

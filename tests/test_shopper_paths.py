@@ -41,6 +41,17 @@ def test_paths_equal_a_plain_count(spark):
     assert journeys.frequent_paths(frame.limit(0)).count() == 0
 
 
+def test_paths_are_the_same_when_no_task_may_hold_the_steps_of_many_shoppers(spark, odd_dir, monkeypatch):
+    steps = journeys.shopper_steps(spark, odd_dir)
+    expected = sorted(tuple(row) for row in journeys.frequent_paths(steps).collect())
+    limits = []
+    miner = journeys.PrefixSpan
+    monkeypatch.setattr(journeys, "LOCAL_STEPS", 1)
+    monkeypatch.setattr(journeys, "PrefixSpan", lambda **params: limits.append(params["maxLocalProjDBSize"]) or miner(**params))
+    assert sorted(tuple(row) for row in journeys.frequent_paths(steps).collect()) == expected != []
+    assert limits == [1]
+
+
 def test_steps_follow_the_catalog(spark, odd_dir):
     steps = journeys.shopper_steps(spark, odd_dir)
     assert steps.count() == steps.distinct().count() > 0
