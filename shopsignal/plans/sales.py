@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopsignal.operators.cleaning import clean_purchases
+from shopsignal.session import materialize
 from shopsignal.sources import tables
 
 #: Dimensions of the cube, in the order in which ``level`` names them.
@@ -22,15 +25,31 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     per_buyer = clean_purchases(tables.purchases(spark, data_dir)).groupBy(month, "customer_id", "product_category", "payment_method")
     sold = per_buyer.agg(F.count("*").alias("purchases"), F.sum("quantity").alias("units"), F.sum("total_amount").alias("revenue"))
     countries = tables.shoppers(spark, data_dir).select("customer_id", "country")
+    sold = materialize(sold.join(countries, "customer_id", "left"), "sales-per-buyer")
+    sums = [F.sum(name).alias(name) for name in ("purchases", "units", "revenue")]
     level = F.concat_ws("+", *[F.when(F.grouping(name) == 0, F.lit(name)) for name in DIMENSIONS])
-    cube = sold.join(countries, "customer_id", "left").cube(*DIMENSIONS).agg(
-        F.when(level == "", "all").otherwise(level).alias("level"),
-        F.sum("purchases").alias("purchases"),
-        F.sum("units").alias("units"),
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(24,2)").alias("revenue"),
-        F.count_distinct("customer_id").alias("buyers"),
+    totals = sold.groupBy(*DIMENSIONS).agg(*sums).cube(*DIMENSIONS).agg(F.when(level == "", "all").otherwise(level).alias("level"), *sums)
+    cube = totals.unionByName(buyers_by_level(sold), allowMissingColumns=True).groupBy("level", *DIMENSIONS).agg(*sums, F.sum("buyers").alias("buyers"))
+    return cube.where("purchases > 0").select(
+        "level", *DIMENSIONS, "purchases", "units", F.coalesce("revenue", F.lit(0)).cast("decimal(24,2)").alias("revenue"), F.coalesce("buyers", F.lit(0)).alias("buyers")
     )
-    return cube.where("purchases > 0").select("level", *DIMENSIONS, "purchases", "units", "revenue", "buyers")
+
+
+def buyers_by_level(sold: DataFrame) -> DataFrame:
+    """Distinct buyers for every combination of values at each of the 16 levels.
+
+    The combinations of one buyer are made distinct within the buyer's own rows, so that only counts
+    per combination are shuffled, not every buyer at every level.
+    """
+    levels = [names for size in range(len(DIMENSIONS) + 1) for names in itertools.combinations(DIMENSIONS, size)]
+    types = {name: sold.schema[name].dataType for name in DIMENSIONS}
+    found = []
+    for names in levels:
+        values = [F.col(name) if name in names else F.lit(None).cast(types[name]).alias(name) for name in DIMENSIONS]
+        found.append(F.collect_set(F.struct(F.lit("+".join(names) or "all").alias("level"), *values)))
+    own = sold.where("customer_id is not null").select("customer_id", *DIMENSIONS).repartition("customer_id")
+    combinations = own.groupBy("customer_id").agg(F.concat(*found).alias("found")).select(F.inline("found"))
+    return combinations.groupBy("level", *DIMENSIONS).agg(F.count("*").alias("buyers"))
 
 
 #: Equivalent SQL (DuckDB dialect) over views named after the tables.

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.plans import accounts, buyers, journeys
+from shopsignal.plans import accounts, buyers, journeys, sales
 from shopsignal.sources import tables
 
 
@@ -140,3 +140,17 @@ def test_a_week_without_interactions_ends_a_visit(spark, monkeypatch):
     monkeypatch.setattr(journeys.tables, "purchases", lambda *_: spark.createDataFrame(bought, "customer_id string, product_id string, transaction_date timestamp_ntz, quantity int"))
     found = sorted(tuple(row) for row in journeys.interaction_visits(spark, "").collect())
     assert found == [("C", day, day + dt.timedelta(6), 2, 2, False), ("C", day + dt.timedelta(13), day + dt.timedelta(13), 1, 1, True)]
+
+
+def test_buyers_of_a_level_are_counted_without_a_row_per_buyer_and_level(spark):
+    day = dt.date(2026, 1, 1)
+    rows = [("C1", day, "Ghana", "Books", "card"), ("C1", day, "Ghana", "Toys", "card"), ("C1", day, "Kenya", "Toys", None), ("C2", day, None, "Toys", None), (None, day, None, "Toys", None)]
+    sold = spark.createDataFrame(rows, "customer_id string, month date, country string, product_category string, payment_method string")
+    found = {tuple(row)[:-1]: row["buyers"] for row in sales.buyers_by_level(sold).collect()}
+    expected = {}
+    for customer, *values in rows:
+        for kept in itertools.product([True, False], repeat=4):
+            level = "+".join(name for name, own in zip(sales.DIMENSIONS, kept, strict=True) if own) or "all"
+            key = (level, *[value if own else None for value, own in zip(values, kept, strict=True)])
+            expected.setdefault(key, set()).update({customer} - {None})
+    assert found == {key: len(buyers) for key, buyers in expected.items() if buyers}
