@@ -20,6 +20,9 @@ MESSAGE_MARKS = (21, 45)
 #: A shopper who buys again after fewer days than this never counted as churned.
 CHURNED_FROM_DAY = 61
 
+#: Products bought, each counted once per shopper, whose candidates one task scores.
+TASK_PURCHASES = 200_000
+
 
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that a shopper put in the cart and has not bought since, with the catalog's name and price."""
@@ -158,7 +161,8 @@ def product_recommendations(spark: SparkSession, data_dir: str, most: int = 3) -
 
     Two products are similar by their buyers in common over the root of the product of their numbers of
     buyers. A product's score is its similarity to all that the shopper bought. What a shopper can add
-    to any step is bounded by the catalog: repeated purchases collapse before the first join.
+    to any step is bounded by the catalog: repeated purchases collapse before the first join. All
+    candidates of a shopper are scored and ranked in one task, which takes about TASK_PURCHASES purchases.
     """
     bought = tables.purchases(spark, data_dir).where("quantity > 0").groupBy("customer_id", "product_id").agg(F.lit(1).alias("one")).drop("one")
     bought = materialize(bought.where("customer_id is not null and product_id is not null"), "bought")
@@ -173,11 +177,15 @@ def product_recommendations(spark: SparkSession, data_dir: str, most: int = 3) -
         .select("product_id", "other", (F.col("both") / root).alias("similarity"))
     )
     catalog = tables.product_catalog(spark, data_dir).select(F.col("product_id").alias("other")).distinct()
-    similar = materialize(similar.join(catalog, "other", "left_semi"), "similar-products")
-    known = bought.join(tables.shoppers(spark, data_dir).select("customer_id"), "customer_id", "left_semi")
-    scored = known.join(similar, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("similarity").alias("score"))
+    # each product with itself marks what a shopper has bought already
+    itself = buyers.select("product_id", F.col("product_id").alias("other"), F.lit(None).cast("double").alias("similarity"), F.lit(True).alias("own"))
+    similar = similar.join(catalog, "other", "left_semi").withColumn("own", F.lit(False)).unionByName(itself)
+    similar = materialize(similar, "similar-products")
+    tasks = max(spark.sparkContext.defaultParallelism, -(-bought.count() // TASK_PURCHASES))
+    known = bought.repartition(tasks, "customer_id").join(tables.shoppers(spark, data_dir).select("customer_id"), "customer_id", "left_semi")
+    scored = known.join(similar, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(F.sum("similarity").alias("score"), F.bool_or("own").alias("own"))
     order = Window.partitionBy("customer_id").orderBy(F.round("score", 9).desc(), "product_id")
-    ranked = scored.join(bought, ["customer_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(order))
+    ranked = scored.where("not own").withColumn("rank", F.row_number().over(order))
     return ranked.where(F.col("rank") <= most).select("customer_id", "rank", "product_id", "score")
 
 

@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shopsignal.plans import accounts, buyers, journeys, sales
+from shopsignal.plans import accounts, behaviour, buyers, journeys, sales
 from shopsignal.sources import tables
 
 
@@ -154,3 +154,15 @@ def test_buyers_of_a_level_are_counted_without_a_row_per_buyer_and_level(spark):
             key = (level, *[value if own else None for value, own in zip(values, kept, strict=True)])
             expected.setdefault(key, set()).update({customer} - {None})
     assert found == {key: len(buyers) for key, buyers in expected.items() if buyers}
+
+
+def test_recommendations_take_more_tasks_when_there_are_more_purchases(spark, small_dir, monkeypatch):
+    def ranks(found):
+        return sorted((row["customer_id"], row["rank"], row["product_id"]) for row in found.collect())
+
+    expected = ranks(behaviour.product_recommendations(spark, small_dir))
+    monkeypatch.setattr(behaviour, "TASK_PURCHASES", 100)
+    found = behaviour.product_recommendations(spark, small_dir)
+    bought = tables.purchases(spark, small_dir).where("quantity > 0").select("customer_id", "product_id").distinct().count()
+    assert found.rdd.getNumPartitions() >= bought // 100 > 8
+    assert ranks(found) == expected != []
