@@ -26,3 +26,18 @@ def sorted_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa
             held.append(batch.slice(start, end - start))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], columns: list[str]) -> Iterator[pa.Table]:
+    """Tables of about one batch that cut no group of rows with equal numbers in ``columns``, by which the batches are sorted."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        table = pa.Table.from_batches([*held, batch])
+        keys = np.stack([table.column(name).to_numpy() for name in columns])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        last = int(cuts[-1]) if len(cuts) else 0
+        if last:
+            yield table.slice(0, last)
+        held = table.slice(last).to_batches()
+    if held:
+        yield pa.Table.from_batches(held)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopsignal.llm.components import connected_components, link_labels
+from shopsignal.llm.sorted_rows import whole_groups
 from shopsignal.session import materialize
 
 #: Hash tables; each vector has a few buckets in every one.
@@ -22,6 +23,9 @@ HASHES = 3
 #: Vectors of one bucket that one task compares with each other.
 BLOCK_ROWS = 2048
 
+#: Buckets of at most so many vectors are compared together.
+FEW_ROWS = 16
+
 
 def rotate(vectors: np.ndarray, seed: int) -> np.ndarray:
     """Pseudo-random rotation of the rows: three rounds of random signs and a fast Hadamard transform."""
@@ -65,13 +69,32 @@ def bucket_keys(vectors: np.ndarray) -> np.ndarray:
     return keys
 
 
-def new_links(vectors: np.ndarray, keys: np.ndarray, bucket: int, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of rows of one bucket that are similar enough and share no bucket with a smaller key."""
-    a, b = np.nonzero(np.triu(vectors @ vectors.T >= least_cosine, 1))
-    table = int(np.flatnonzero((keys[0] == bucket).any(axis=1))[0])
-    for earlier in range(table + 1):
-        one, other = keys[a, earlier], keys[b, earlier]
-        shared = (one[:, :, None] == other[:, None, :]) & (one < bucket)[:, :, None]
+def near_pairs(vectors: np.ndarray, buckets: np.ndarray, least_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows with the same number in ``buckets``, by which they are sorted, that are similar enough.
+
+    Small buckets are compared all at once, as there are many of them: each row with the next one, then with
+    the second next, and so on. A bucket of more than ``FEW_ROWS`` is compared by a matrix product of its own.
+    """
+    starts, counts = np.unique(buckets, return_index=True, return_counts=True)[1:]
+    found = []
+    for start, count in zip(starts[counts > FEW_ROWS], counts[counts > FEW_ROWS], strict=True):
+        own = vectors[start : start + count]
+        a, b = np.nonzero(np.triu(own @ own.T >= least_cosine, 1))
+        found.append((a + start, b + start))
+    rows_after = np.repeat(starts + counts, counts) - np.arange(len(buckets)) - 1
+    rows_after[np.repeat(counts > FEW_ROWS, counts)] = 0
+    for step in range(1, FEW_ROWS):
+        a = np.flatnonzero(rows_after >= step)
+        a = a[np.einsum("ij,ij->i", vectors[a], vectors[a + step]) >= least_cosine]
+        found.append((a, a + step))
+    return np.concatenate([a for a, _ in found]), np.concatenate([b for _, b in found])
+
+
+def first_shared(keys: np.ndarray, own: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that share no bucket with a smaller key than the one they were found in, the ``own`` key of both."""
+    for table in range(TABLES):
+        one, other = keys[a, table], keys[b, table]
+        shared = (one[:, :, None] == other[:, None, :]) & (one < own[a, None])[:, :, None]
         fresh = ~shared.any(axis=(1, 2))
         a, b = a[fresh], b[fresh]
     return a, b
@@ -115,24 +138,30 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.9, id_column: str =
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.select("key", "size", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "id")
 
-    def link(table: pa.Table) -> pa.Table:
-        size, bucket = table.column("size")[0].as_py(), table.column("key")[0].as_py()
-        directions = unit(table.column("vector").combine_chunks(), size)
-        keys = pc.list_flatten(table.column("keys")).to_numpy().reshape(len(directions), TABLES, -1)
-        copies, own = table.column("copies").to_numpy(), table.column("own").to_numpy()
-        a, b = new_links(directions, keys, bucket, least_cosine)
-        if table.column("low")[0] != table.column("high")[0]:  # pairs within a block belong to its own task
-            a, b = a[own[a] != own[b]], b[own[a] != own[b]]
+    def link(table: pa.Table, size: int) -> pa.RecordBatch:
+        key, low, high, own, copies = (table.column(name).to_numpy() for name in ("key", "low", "high", "own", "copies"))
+        keys = pc.list_flatten(table.column("keys")).to_numpy().reshape(len(key), TABLES, -1)
+        changes = (key[1:] != key[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        a, b = near_pairs(unit(table.column("vector").combine_chunks(), size), np.append(0, np.cumsum(changes)), least_cosine)
+        elsewhere = (low[a] != high[a]) & (own[a] == own[b])  # pairs within a block are compared where it meets itself
+        a, b = first_shared(keys, key, a[~elsewhere], b[~elsewhere])
         links = np.bincount(a, copies[b], len(own)) + np.bincount(b, copies[a], len(own))
         labels = link_labels(np.arange(len(own)), a, b)
         linked = np.flatnonzero(links)
         ids = table.column("id").combine_chunks()
-        return pa.Table.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [ids.take(pa.array(linked)), ids.take(pa.array(labels[linked])), pa.array(links[linked].astype(np.int64))], ["a", "b", "links"]
         )
 
-    groups = members.join(hashed, "id").groupBy("key", "size", "low", "high")
-    links = materialize(groups.applyInArrow(link, f"a {id_type}, b {id_type}, links long"), "vector-links")
+    def link_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, bucket):
+            sizes = table.column("size").to_numpy()
+            for size in np.unique(sizes):
+                yield link(table.filter(pa.array(sizes == size)), size)
+
+    bucket = ["size", "key", "low", "high"]
+    groups = members.join(hashed, "id").repartition(*bucket).sortWithinPartitions(*bucket)
+    links = materialize(groups.mapInArrow(link_buckets, f"a {id_type}, b {id_type}, links long"), "vector-links")
     counts = links.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
     reached = connected_components(links.select("a", "b")).select(F.col("node").alias("id"), "component")
     found = (

@@ -5,10 +5,12 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.llm import chat, mixing, queries, tokens, url_filter, vectors
+from shopsignal.llm.sorted_rows import whole_groups
 
 RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), ("a.b.example.com/x/y/", "block")]
 
@@ -113,6 +115,21 @@ def test_vector_links_match_all_pairs(spark, monkeypatch, block_rows):
     assert {at: found[at][1] for at in units} == smallest
 
 
+def test_small_buckets_are_compared_together():
+    rng = np.random.default_rng(4)
+    counts = rng.integers(1, 2 * vectors.FEW_ROWS, 300)
+    buckets = np.repeat(np.arange(300), counts)
+    found = pa.RecordBatch.from_pydict({"bucket": buckets})
+    tables = list(whole_groups(iter([found.slice(at, 1000) for at in range(0, len(buckets), 1000)]), ["bucket"]))
+    assert pa.concat_tables(tables).column("bucket").to_pylist() == buckets.tolist()
+    assert len(tables) <= len(buckets) // 1000 + 2
+    assert sum(len(set(table.column("bucket").to_pylist())) for table in tables) == 300
+    rows = rng.normal(size=(len(buckets), 3))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    wanted = np.argwhere(np.triu((rows @ rows.T >= 0.9) & (buckets[:, None] == buckets), 1)).tolist()
+    assert sorted(np.column_stack(vectors.near_pairs(rows, buckets, 0.9)).tolist()) == wanted
+
+
 def test_mix_meets_all_targets(spark):
     rng = np.random.default_rng(2)
     rows = [(at, ("big", "b", "c", None)[min(3, at % 7)] or "d", ("en", "de")[int(rng.integers(3) == 0)], int(rng.integers(50, 150))) for at in range(40_000)]
