@@ -22,6 +22,9 @@ TRANSACTION_INDEX = "transactions"
 CUSTOMER_CHUNK = 500
 TRANSACTION_CHUNK = 1_000
 
+#: Groups of rows in which the two sides of a CSV round trip are compared.
+ROW_GROUPS = 4096
+
 
 def customer_documents(spark: SparkSession, data_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     """Every feature row as a document keyed by ``customer_id``."""
@@ -97,33 +100,42 @@ def search_index_bulk_load(spark: SparkSession, data_dir: str, transport=None, o
 
 
 def roundtrip_counts(original: DataFrame, back: DataFrame, name: str) -> DataFrame:
-    """Written, read, rejected and matched row counts of a CSV round trip, in one aggregation.
+    """Written, read, rejected and matched row counts of a CSV round trip.
 
-    ``back`` is a ``PERMISSIVE`` read with a corrupt-record column. Both
-    sides are tagged and grouped together by every column (the corrupt text
-    included, so rejected rows form groups of their own); each distinct row
-    then contributes min(copies written, copies read) to ``rows_matched``,
-    which counts the two sides as multisets with null equal to null.
+    ``back`` is a ``PERMISSIVE`` read with a corrupt-record column. ``rows_matched`` counts the two
+    sides as multisets with null equal to null. Rows are dealt into ``ROW_GROUPS`` by a hash of all
+    their values, and every group's sums of two 64-bit hashes are compared first: only rows of groups
+    in which the sides differ are shuffled and compared value by value.
     """
-    cols = original.columns
-    tagged = original.select(
-        *cols, F.lit(None).cast("string").alias(CORRUPT_COLUMN), F.lit(1).alias("_in_a"), F.lit(0).alias("_in_b")
-    ).unionByName(back.select(*cols, CORRUPT_COLUMN, F.lit(0).alias("_in_a"), F.lit(1).alias("_in_b")))
-    per_row = tagged.groupBy(*cols, CORRUPT_COLUMN).agg(F.sum("_in_a").alias("_na"), F.sum("_in_b").alias("_nb"))
-    good = F.col(CORRUPT_COLUMN).isNull()
-    return per_row.agg(
-        F.sum("_na").cast("long").alias("rows_written"),
-        F.sum(F.when(good, F.col("_nb")).otherwise(0)).cast("long").alias("rows_read"),
-        F.sum(F.when(~good, F.col("_nb")).otherwise(0)).cast("long").alias("rows_rejected"),
-        F.sum(F.when(good, F.least("_na", "_nb")).otherwise(0)).cast("long").alias("rows_matched"),
-    ).select(F.lit(name).alias("table_name"), "rows_written", "rows_read", "rows_rejected", "rows_matched")
+    cols = [*original.columns, CORRUPT_COLUMN]
+    rows = original.withColumn(CORRUPT_COLUMN, F.lit(None).cast("string")).withColumn("_side", F.lit(1))
+    rows = rows.unionByName(back.select(*cols, F.lit(-1).alias("_side")))
+    values = [value for c in cols for value in (F.col(c), F.col(c).isNull())]  # the hash passes over nulls
+    rows = rows.withColumns({f"_hash{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)})
+    rows = rows.withColumn("_group", F.pmod("_hash1", F.lit(ROW_GROUPS)))
+    halves = [half for h in ("_hash1", "_hash2") for half in (F.shiftright(h, 32), F.col(h).bitwiseAND(F.lit(0xFFFFFFFF)))]
+    written, good = F.col("_side") == 1, F.col(CORRUPT_COLUMN).isNull()
+    groups = rows.groupBy("_group").agg(
+        F.count_if(written).alias("written"),
+        F.count_if(~written & good).alias("read"),
+        F.count_if(~written & ~good).alias("rejected"),
+        F.greatest(*[F.abs(F.sum(half * F.col("_side"))) for half in halves]).alias("apart"),
+    ).collect()
+    matched = sum(g["written"] for g in groups if not g["apart"])
+    differing = [g["_group"] for g in groups if g["apart"]]
+    if differing:
+        copies = rows.where(F.col("_group").isin(differing) & good).groupBy(*cols).agg(F.count_if(written).alias("_written"), F.count_if(~written).alias("_read"))
+        matched += copies.agg(F.sum(F.least("_written", "_read"))).first()[0] or 0
+    counts = (name, *(sum(g[c] for g in groups) for c in ("written", "read", "rejected")), matched)
+    return original.sparkSession.createDataFrame(
+        [counts], "table_name string, rows_written bigint, rows_read bigint, rows_rejected bigint, rows_matched bigint"
+    )
 
 
 def csv_ingest_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every table as headered CSV, read it back with declared schemas, count what survived.
 
-    The writes run first; the returned table then compares each CSV folder
-    with its source in one aggregation per table, all in a single job.
+    Each CSV folder is compared with its source right after it is written.
     """
     root = output or new_work_dir(spark, "csv_roundtrip")
     parts = []

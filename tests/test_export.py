@@ -123,6 +123,20 @@ def test_feature_csv_export_reads_back_equal(spark, odd_dir, tmp_path):
     assert len([f for f in os.listdir(tmp_path / "g") if f.endswith(".csv")]) == 1 and one.count() == original.count()
 
 
+def test_only_groups_that_differ_are_compared_row_by_row(spark, capsys):
+    schema = "a string, b string"
+    rows = [(None, "x"), ("x", None), ("", "x"), ("y", "y"), ("y", "y"), ("z", None)]
+    original = spark.createDataFrame(rows, schema)
+    back = original.withColumn("_corrupt_record", F.lit(None).cast("string"))
+    same = export.roundtrip_counts(original, back, "same")
+    assert same.first()[1:] == (6, 6, 0, 6)
+    same.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    other = spark.createDataFrame([("x", None)] * 2 + [("", "x"), ("y", "y"), ("z", None), ("z", None)], schema)
+    other = other.withColumn("_corrupt_record", F.lit(None).cast("string"))
+    assert export.roundtrip_counts(original, other, "other").first()[1:] == (6, 6, 0, 4)
+
+
 def test_roundtrip_counts_rejected_and_unmatched_rows(spark, tmp_path):
     # Made-up catalog rows; the CSV read back has one malformed row and one changed name.
     original = spark.createDataFrame([("PROD-0001", "Books", "Atlas", 12), ("PROD-0002", "Books", "Map", 7)], schemas.PRODUCT_CATALOG)
