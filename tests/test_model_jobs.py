@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from shopsignal.ml.models import spread_evenly, training_partitions
 from shopsignal.ml.preprocessing import scaling_stats
 from shopsignal.operators.profiling import target_correlations
 from shopsignal.operators.sampling import flag_first_n, stratified_split
@@ -69,3 +70,10 @@ def test_marks_and_splits_rank_no_whole_table(spark):
     assert "Window" not in split._jdf.queryExecution().executedPlan().toString()
     counts = {(r["label"], r["split"]): r["count"] for r in split.groupBy("label", "split").count().collect()}
     assert counts == {(0, "test"): 667, (0, "train"): 2666, (1, "test"): 333, (1, "train"): 1334}
+
+
+def test_training_rows_are_spread_evenly_over_the_cores(spark):
+    uneven = spark.range(0, 150_000, 1, 3).where("id < 50000 or id % 2 = 0")
+    sizes = [r["count"] for r in spread_evenly(uneven, 100_000).groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 12
+    assert [training_partitions(rows, 12) for rows in (0, 20_000, 208_000, 2_080_000, 12_480_000)] == [1, 1, 8, 12, 24]
