@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from shopsignal.functions import expressions as E
@@ -59,3 +60,14 @@ def test_read_csv_with_and_without_schema(spark, tmp_path):
     assert csv_io.read_csv(spark, str(tmp_path / "t"), df.schema).collect() == df.collect()
     inferred = csv_io.read_csv(spark, str(tmp_path / "t"))
     assert dict(inferred.dtypes) == {"s": "string", "n": "int", "x": "double"}
+
+
+@pytest.mark.parametrize("most", [0, 1000])
+def test_rare_copies_are_found_without_grouping_distinct_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "MAX_BROADCAST_HASHES", most)
+    # the third and fourth row have the same hash but are no copies
+    rows = [(1, "a", None), (1, "a", None), (2, None, "b"), (2, "b", None), (3, None, None)] + [(n, "c", "d") for n in range(4, 50)]
+    table = spark.createDataFrame(rows, "n int, x string, y string")
+    alone, others = cleaning.split_by_shared_hash(table)
+    assert (alone.count(), others.count()) == ((0, 51) if most == 0 else (47, 4))
+    assert sorted(map(str, cleaning.dedup_rare_copies(table).collect())) == sorted(map(str, table.distinct().collect()))
