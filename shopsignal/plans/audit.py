@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shopsignal import schemas
 from shopsignal.operators import checks, profiling
-from shopsignal.operators.cleaning import clean_purchases, clean_shoppers
+from shopsignal.operators.cleaning import clean_purchases, clean_shoppers, split_by_shared_hash
 from shopsignal.sources import tables
 
 #: Documented key forms: prefix and a fixed number of ASCII digits.
@@ -40,11 +40,12 @@ REFERENCES = [
 def _audit_table(df: DataFrame, name: str, negative_col: str | None) -> DataFrame:
     """Rows, nulls per column, surplus duplicates and (optionally) negatives after dedup.
 
-    Everything comes from one ``groupBy(all columns)`` pass: each group is a
-    distinct row with its copy count, so rows and null counts are sums of
-    copies and the post-dedup checks count groups.
+    Everything comes from distinct rows with their copy counts: rows and null
+    counts are sums of copies and the post-dedup checks count distinct rows.
+    Only rows that may have copies are grouped by all columns.
     """
-    copies = profiling.row_copies(df)
+    alone, others = split_by_shared_hash(df)
+    copies = alone.withColumn("copies", F.lit(1).cast("long")).union(profiling.row_copies(others))
     aggs = [
         F.sum("copies").alias("rows"),
         F.sum(F.col("copies") - 1).alias("duplicates"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shopsignal.functions import expressions as E
 from shopsignal.operators import cleaning, profiling
+from shopsignal.plans import audit
 from shopsignal.sources import csv_io
 
 
@@ -71,3 +72,12 @@ def test_rare_copies_are_found_without_grouping_distinct_rows(spark, monkeypatch
     alone, others = cleaning.split_by_shared_hash(table)
     assert (alone.count(), others.count()) == ((0, 51) if most == 0 else (47, 4))
     assert sorted(map(str, cleaning.dedup_rare_copies(table).collect())) == sorted(map(str, table.distinct().collect()))
+
+
+def test_audit_groups_only_rows_that_may_have_copies(spark, monkeypatch):
+    grouped, row_copies = [], profiling.row_copies
+    monkeypatch.setattr(profiling, "row_copies", lambda df: grouped.append(df.count()) or row_copies(df))
+    table = spark.createDataFrame([(1, -2), (1, -2), (1, -2), (2, None), (3, -1), (4, 5)], "id int, quantity int")
+    found = {(r["check"], r["column_name"]): r["defect_count"] for r in audit._audit_table(table, "orders", "quantity").collect()}
+    assert found == {("rows", None): 6, ("duplicates", None): 2, ("nulls", "quantity"): 1, ("negative_quantity", "quantity"): 2}
+    assert grouped == [3]
